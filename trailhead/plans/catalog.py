@@ -116,7 +116,7 @@ def viewing_sessions(spark: SparkSession, root: str) -> DataFrame:
     return mx.viewing_sessions(Tables(spark, root).session_pageview, TRAFFIC_WINDOW)
 
 
-def search_front_page_report_result(spark: SparkSession, root: str) -> DataFrame:
+def search_front_page_report(spark: SparkSession, root: str) -> DataFrame:
     """The front-page slot report, computed without publishing it."""
     return reports.search_front_page_report(Tables(spark, root))
 
