@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
 
 from trailhead.functions.dates import _col
 
@@ -68,13 +69,13 @@ def _student_two_sided(t: float, df: float) -> float:
     return _betainc(df / 2.0, 0.5, df / (df + t * t))
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def _normal_two_sided_udf(z: pd.Series) -> pd.Series:
     return pd.Series([None if pd.isna(v) else _normal_two_sided(float(v)) for v in z],
                      dtype="float64")
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def _student_two_sided_udf(t: pd.Series, df: pd.Series) -> pd.Series:
     out = [None if (pd.isna(a) or pd.isna(b)) else _student_two_sided(float(a), float(b))
            for a, b in zip(t, df)]

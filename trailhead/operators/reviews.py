@@ -230,3 +230,51 @@ def review_dashboard(current: DataFrame, course_sessions: DataFrame, ratings: Da
               .join(feature_scores(ratings), "sku_review_id", "left")
               .withColumn("refresh_date", refresh_date(as_of)))
     return joined.select(*DASHBOARD_COLUMNS)
+
+
+def course_rating_summary(current: DataFrame, course_sessions: DataFrame,
+                          ratings: DataFrame) -> DataFrame:
+    """Per course: approved reviews, mean stars, recommendation share, mean instructor rating.
+
+    The recommendation share is over reviews that answered the question;
+    each review's instructor rating (a per-review mean) weighs once.
+    """
+    approved = approved_reviews(current, course_sessions)
+    instructor = feature_ratings(ratings).select("sku_review_id", "instructor_rating")
+    j = approved.join(instructor, "sku_review_id", "left")
+    flag = F.col("product_recommended_flag")
+    return (j.groupBy("courseid")
+            .agg(F.count(F.lit(1)).alias("reviews"),
+                 F.avg("review_rating_nbr").cast("double").alias("avg_rating"),
+                 F.try_divide(F.count(F.when(flag == "True", F.lit(1))).cast("double"),
+                              F.count(flag)).alias("recommend_share"),
+                 F.avg("instructor_rating").alias("avg_instructor_rating")))
+
+
+def instructor_rating_trend(current: DataFrame, course_sessions: DataFrame,
+                            ratings: DataFrame) -> DataFrame:
+    """Mean instructor rating of approved reviews per district and session start month."""
+    approved = approved_reviews(current, course_sessions).select("sku_review_id", "sessionid")
+    instructor = (feature_ratings(ratings).select("sku_review_id", "instructor_rating")
+                  .filter(F.col("instructor_rating").isNotNull()))
+    courses = course_sessions.select(F.col("sku").alias("sessionid"), "district_id",
+                                     F.trunc(F.to_date("start_datetime"), "month").alias("month"))
+    j = approved.join(instructor, "sku_review_id").join(courses, "sessionid")
+    return (j.groupBy("district_id", "month")
+            .agg(F.count(F.lit(1)).alias("reviews"),
+                 F.avg("instructor_rating").alias("avg_instructor_rating")))
+
+
+def market_attendance_yearly(course_sessions: DataFrame, registrations: DataFrame,
+                             min_year: int = 2019) -> DataFrame:
+    """Held course sessions and seated paid registrations per market label and year."""
+    held = (course_sessions.filter((F.year("start_datetime") >= min_year)
+                                   & (F.col("session_status_id") != CANCELLED_STATUS))
+            .select("sku", market_store_combo().alias("market_store_combo"),
+                    F.year("start_datetime").alias("year")))
+    attendance = session_attendance(course_sessions, registrations, min_year)
+    j = held.join(attendance, held["sku"] == attendance["coursesessionid"], "left")
+    return (j.groupBy("market_store_combo", "year")
+            .agg(F.count(F.lit(1)).alias("sessions"),
+                 F.sum(F.coalesce("registration_count", F.lit(0))).cast("bigint")
+                 .alias("registrations")))

@@ -13,8 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trailhead.functions.dates import EXPERIMENT_WINDOW, TRAFFIC_WINDOW
 from trailhead.functions.pricing import price_type
+from trailhead.operators import clickstream as cs
 from trailhead.operators import experiment as ex
+from trailhead.operators import experiment_stats as es
 from trailhead.operators import merchandising as mx
+from trailhead.operators import pricebook as pb
 from trailhead.operators import reviews as rv
 from trailhead.plans import reports
 from trailhead.sources.tables import Tables
@@ -158,3 +161,162 @@ def approved_reviews(spark: SparkSession, root: str) -> DataFrame:
 def review_dashboard(spark: SparkSession, root: str) -> DataFrame:
     """One wide row per approved current review."""
     return reports.review_dashboard(Tables(spark, root))
+
+
+def course_rating_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per course: approved reviews, mean stars, recommendation share, instructor rating."""
+    t = Tables(spark, root)
+    return rv.course_rating_summary(rv.current_reviews(t.sku_review), t.course_session,
+                                    t.sku_review_feature_rating)
+
+
+def instructor_rating_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly mean instructor rating per district."""
+    t = Tables(spark, root)
+    return rv.instructor_rating_trend(rv.current_reviews(t.sku_review), t.course_session,
+                                      t.sku_review_feature_rating)
+
+
+def market_attendance_yearly(spark: SparkSession, root: str) -> DataFrame:
+    """Held course sessions and paid registrations per market label and year."""
+    t = Tables(spark, root)
+    return rv.market_attendance_yearly(t.course_session, t.registration)
+
+
+# -------------------------------------------------------------- clickstream
+
+def hit_sessionization(spark: SparkSession, root: str) -> DataFrame:
+    """Visits rebuilt from valid hits with a 30-minute inactivity rule."""
+    return cs.hit_visits(ex.valid_hits(Tables(spark, root).hit_data))
+
+
+def bounce_rate_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Share of human sessions with one page view per start day and device."""
+    t = Tables(spark, root)
+    return cs.bounce_rate_daily(t.clickstream_session, t.session_pageview)
+
+
+def page_exit_rate(spark: SparkSession, root: str) -> DataFrame:
+    """How often each page template ends a visit."""
+    return cs.page_exit_rate(Tables(spark, root).session_pageview)
+
+
+def page_transition_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Moves between page templates within visits."""
+    return cs.page_transition_counts(Tables(spark, root).session_pageview)
+
+
+def session_funnel_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Human sessions reaching search, product page, cart and order."""
+    t = Tables(spark, root)
+    return cs.session_funnel_daily(t.clickstream_session, t.session_pageview,
+                                   t.session_link_click, t.digital_demand)
+
+
+def cart_abandonment_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Carting sessions without an order in the session, per day."""
+    t = Tables(spark, root)
+    return cs.cart_abandonment_daily(t.session_link_click, t.digital_demand)
+
+
+def visitor_visit_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """Visitors by number of human visits."""
+    return cs.visitor_visit_frequency(Tables(spark, root).clickstream_session)
+
+
+QUALITY_KEYS = {
+    "hit_data": "visitor_id",
+    "clickstream_session": "session_key",
+    "session_pageview": "session_key",
+    "session_search": "session_key",
+    "session_link_click": "session_key",
+    "digital_demand": "order_id",
+}
+
+
+def clickstream_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, repeated deliveries and missing keys per clickstream table."""
+    t = Tables(spark, root)
+    profiles = [cs.table_profile(getattr(t, name), name, key) for name, key in QUALITY_KEYS.items()]
+    out = profiles[0]
+    for p in profiles[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def late_filed_hits(spark: SparkSession, root: str) -> DataFrame:
+    """Hits filed under another day's date key, per filed key."""
+    return cs.late_filed_hits(Tables(spark, root).hit_data)
+
+
+def search_refinement_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Searches and sessions per day, device, refinement and sort."""
+    return cs.search_refinement_usage(Tables(spark, root).session_search)
+
+
+def zero_result_terms(spark: SparkSession, root: str) -> DataFrame:
+    """Search terms that returned no results."""
+    return cs.zero_result_terms(Tables(spark, root).session_search)
+
+
+def top_search_terms_weekly(spark: SparkSession, root: str) -> DataFrame:
+    """The ten terms with most sessions in each fiscal week."""
+    t = Tables(spark, root)
+    return cs.top_search_terms_weekly(t.session_search, t.fiscal_calendar)
+
+
+def slot_click_through(spark: SparkSession, root: str) -> DataFrame:
+    """Click-through from front-page slots to the product shown there."""
+    t = Tables(spark, root)
+    return cs.slot_click_through(reports.front_page_slots(t, max_slot=mx.MAX_SLOT),
+                                 t.session_pageview)
+
+
+# ---------------------------------------------------------------- price book
+
+def sku_daily_price_asof(spark: SparkSession, root: str) -> DataFrame:
+    """Price in force at each day's end per SKU and status over the traffic span."""
+    return pb.daily_price_asof(Tables(spark, root).sku_price, TRAFFIC_WINDOW)
+
+
+def price_change_log(spark: SparkSession, root: str) -> DataFrame:
+    """Price changes between consecutive price-book intervals."""
+    return pb.price_changes(Tables(spark, root).sku_price)
+
+
+# -------------------------------------------------------- experiment stats
+
+def experiment_arm_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per arm: visitors, searchers, buyers, demand and conversion rate."""
+    t = Tables(spark, root)
+    return es.arm_summary(reports.experiment_cohort(t), reports.cohort_search_views(t),
+                          t.digital_demand, EXPERIMENT_WINDOW)
+
+
+def experiment_conversion_lift(spark: SparkSession, root: str) -> DataFrame:
+    """Test versus control conversion with a two-proportion z test."""
+    return es.conversion_lift(experiment_arm_summary(spark, root))
+
+
+def experiment_sample_ratio_check(spark: SparkSession, root: str) -> DataFrame:
+    """Chi-square check of the cohort split against 50/50."""
+    return es.sample_ratio_check(reports.experiment_cohort(Tables(spark, root)))
+
+
+def experiment_daily_exposures(spark: SparkSession, root: str) -> DataFrame:
+    """Newly exposed cohort visitors per day and arm with running totals."""
+    return es.daily_exposures(reports.experiment_cohort(Tables(spark, root)))
+
+
+def experiment_revenue_per_visitor_test(spark: SparkSession, root: str) -> DataFrame:
+    """Welch's t test of post-exposure demand per cohort visitor."""
+    t = Tables(spark, root)
+    return es.revenue_per_visitor_test(reports.experiment_cohort(t), t.digital_demand,
+                                       EXPERIMENT_WINDOW)
+
+
+def experiment_bot_exposure_share(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each arm's cohort visitors with bot sessions in the window."""
+    t = Tables(spark, root)
+    return es.bot_exposure_share(reports.experiment_cohort(t), t.clickstream_session,
+                                 EXPERIMENT_WINDOW)
