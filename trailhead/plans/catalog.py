@@ -9,18 +9,30 @@ reports.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trailhead.functions.dates import EXPERIMENT_WINDOW, TRAFFIC_WINDOW
 from trailhead.functions.pricing import price_type
+from trailhead.operators import affinity as af
+from trailhead.operators import approx as ap
 from trailhead.operators import clickstream as cs
 from trailhead.operators import experiment as ex
 from trailhead.operators import experiment_stats as es
+from trailhead.operators import learning as ml
 from trailhead.operators import merchandising as mx
 from trailhead.operators import pricebook as pb
+from trailhead.operators import reviewtext as rt
 from trailhead.operators import reviews as rv
 from trailhead.plans import reports
+from trailhead.session import job_dir
+from trailhead.sources import ingest
 from trailhead.sources.tables import Tables
+from trailhead.streaming import jobs as streams
+
+# Cutoff and first day of the learning jobs' time splits.
+PROPENSITY_CUTOFF = dt.datetime(2025, 3, 2)
 
 
 # ---------------------------------------------------------------- experiment
@@ -120,8 +132,10 @@ def viewing_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def search_front_page_report(spark: SparkSession, root: str) -> DataFrame:
-    """The front-page slot report, computed without publishing it."""
-    return reports.search_front_page_report(Tables(spark, root))
+    """The front-page slot report, fully refreshed into a named table and read back."""
+    report = reports.search_front_page_report(Tables(spark, root))
+    return ingest.publish_table(report, "search_front_page",
+                                f"{job_dir(spark, 'search_front_page_report', root)}/table")
 
 
 # ------------------------------------------------------------------ reviews
@@ -320,3 +334,149 @@ def experiment_bot_exposure_share(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return es.bot_exposure_share(reports.experiment_cohort(t), t.clickstream_session,
                                  EXPERIMENT_WINDOW)
+
+
+# ------------------------------------------------------------- approximate
+
+def approx_daily_visitors(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct visitors per day and device."""
+    t = Tables(spark, root)
+    return ap.approx_daily_visitors(t.session_pageview, t.clickstream_session)
+
+
+def approx_session_depth_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of visit depth per device."""
+    t = Tables(spark, root)
+    return ap.approx_session_depth_quantiles(t.session_pageview, t.clickstream_session)
+
+
+def heavy_hitter_products(spark: SparkSession, root: str) -> DataFrame:
+    """Products with at least half a percent of product page views."""
+    return ap.heavy_hitter_products(Tables(spark, root).session_pageview)
+
+
+# ---------------------------------------------------------------- affinity
+
+def product_co_views(spark: SparkSession, root: str) -> DataFrame:
+    """Top ten co-viewed partners per product."""
+    return af.product_co_views(Tables(spark, root).session_pageview)
+
+
+def frequently_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Product pairs ordered together with support and confidence."""
+    return af.frequently_bought_together(Tables(spark, root).digital_demand)
+
+
+def product_affinity_components(spark: SparkSession, root: str) -> DataFrame:
+    """Connected components of frequently co-viewed products."""
+    return af.affinity_components(Tables(spark, root).session_pageview, spark)
+
+
+def navigation_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    """PageRank of pages over page-to-page navigation."""
+    return af.navigation_pagerank(Tables(spark, root).session_pageview, spark)
+
+
+# ------------------------------------------------------------- review text
+
+def review_keyword_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Word frequencies across approved current reviews."""
+    return rt.keyword_counts(rv.current_reviews(Tables(spark, root).sku_review))
+
+
+def review_duplicate_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Review texts posted under more than one review id."""
+    return rt.duplicate_texts(rv.current_reviews(Tables(spark, root).sku_review))
+
+
+def review_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of current reviews with nearly the same text."""
+    return rt.near_duplicates(rv.current_reviews(Tables(spark, root).sku_review))
+
+
+# ---------------------------------------------------------------- learning
+
+def review_recommend_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out reviews scored with the probability of a recommendation."""
+    t = Tables(spark, root)
+    return ml.recommend_classifier(rv.current_reviews(t.sku_review), t.sku_review_feature_rating)
+
+
+def visitor_conversion_propensity(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out visitors scored with the probability of ordering after the cutoff."""
+    t = Tables(spark, root)
+    return ml.conversion_propensity(t.clickstream_session, t.session_pageview,
+                                    t.session_link_click, t.digital_demand, PROPENSITY_CUTOFF)
+
+
+def visitor_behaviour_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Visitors clustered into behaviour segments."""
+    t = Tables(spark, root)
+    return ml.behaviour_segments(t.clickstream_session, t.session_pageview,
+                                 t.session_link_click, t.digital_demand)
+
+
+def weekly_product_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Units forecast per product for the last two weeks of the traffic span."""
+    return ml.demand_forecast(Tables(spark, root).digital_demand, TRAFFIC_WINDOW.start)
+
+
+# ------------------------------------------------------- loads and writes
+
+def hit_ingest_validate(spark: SparkSession, root: str) -> DataFrame:
+    """Valid hits with visitor keys, written by date key (invalid ones quarantined)."""
+    valid, _ = ingest.ingest_hits(Tables(spark, root).hit_data,
+                                  job_dir(spark, "hit_ingest_validate", root))
+    return ingest.read_valid_hits(spark, valid)
+
+
+def pageview_dedupe_load(spark: SparkSession, root: str) -> DataFrame:
+    """Page views loaded once each, written by view date key."""
+    table, _ = ingest.load_pageviews(Tables(spark, root).session_pageview,
+                                     job_dir(spark, "pageview_dedupe_load", root))
+    return ingest.read_pageviews(spark, table)
+
+
+def review_feed_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Review deliveries merged into the current-review table."""
+    table = job_dir(spark, "review_feed_upsert", root)
+    ingest.upsert_reviews(spark, Tables(spark, root).sku_review, table)
+    return ingest.read_reviews(spark, table)
+
+
+def price_book_validate(spark: SparkSession, root: str) -> DataFrame:
+    """Usable price rows with overlap counts (rejected rows written aside)."""
+    usable, _ = ingest.publish_price_book(Tables(spark, root).sku_price,
+                                          job_dir(spark, "price_book_validate", root))
+    return spark.read.parquet(usable)
+
+
+def order_demand_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """Daily product demand, recomputed only for days whose order lines changed."""
+    daily = ingest.restate_order_demand(spark, Tables(spark, root).digital_demand,
+                                        job_dir(spark, "order_demand_restatement", root))
+    return ingest.read_daily_demand(spark, daily)
+
+
+# --------------------------------------------------------------- streams
+
+def cart_clicks_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Add-to-cart clicks per product and ten-minute window, from a click stream."""
+    return streams.run_cart_clicks(spark, root, job_dir(spark, "cart_clicks_stream", root))
+
+
+def session_revenue_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Running demand per session from a stream of order lines."""
+    return streams.run_session_revenue(spark, root, job_dir(spark, "session_revenue_stream", root))
+
+
+def experiment_exposure_stream(spark: SparkSession, root: str) -> DataFrame:
+    """First exposure per visitor and arm, maintained from a hit stream."""
+    return streams.run_first_exposures(spark, root,
+                                       job_dir(spark, "experiment_exposure_stream", root))
+
+
+def search_term_hourly_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Searches and sessions per term and hour from a search stream."""
+    return streams.run_search_term_hourly(spark, root, Tables(spark, root).session_pageview,
+                                          job_dir(spark, "search_term_hourly_stream", root))
