@@ -1,4 +1,8 @@
-"""Every job with reference SQL returns the same rows as that SQL (sf0.01)."""
+"""Every job with reference SQL returns the same rows as that SQL.
+
+Checked on the sf0.01 tables and on the small copy with nulls, repeated rows
+and repeated keys.
+"""
 
 import pytest
 
@@ -9,9 +13,10 @@ from compare import assert_same_rows, duckdb_rows
 from conftest import sf_dir
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", reference_names())
-def test_job_matches_reference_sql(spark, name):
-    root = sf_dir("sf0.01")
+def test_job_matches_reference_sql(spark, name, scale):
+    root = sf_dir(scale)
     job = getattr(catalog, name)
     names, rows = duckdb_rows(root, reference_sql(name))
     assert_same_rows(job(spark, root), names, rows)
