@@ -347,11 +347,11 @@ def last_touch_search(searches: DataFrame, outcomes: DataFrame, sessions: DataFr
         F.col("search_datetime").desc(), F.col("session_key").desc(),
         F.col("page_name_key").desc(), F.col("search_page_num").desc_nulls_last(),
         F.col("navigation_category_type").desc_nulls_last(), F.col("prod_list").desc_nulls_last())
-    matched = (joined.filter(F.col("pdp_product").isNotNull())
-               .withColumn("_rank", F.row_number().over(rank))
-               .filter(F.col("_rank") == 1).drop("_rank"))
-    unmatched = joined.filter(F.col("pdp_product").isNull())
-    return matched.unionByName(unmatched).select(*CREDIT_COLUMNS).distinct()
+    # Unmatched searches (no product) are kept whatever their rank; one
+    # window pass ranks the matched ones.
+    return (joined.withColumn("_rank", F.row_number().over(rank))
+            .filter(F.col("pdp_product").isNull() | (F.col("_rank") == 1))
+            .select(*CREDIT_COLUMNS).distinct())
 
 
 def impacted_visitors(searches: DataFrame, sessions: DataFrame) -> DataFrame:
