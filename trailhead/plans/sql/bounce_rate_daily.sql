@@ -6,6 +6,6 @@ WITH s AS (
   SELECT session_key, count(DISTINCT clickstream_visit_page_num) AS depth FROM session_pageview GROUP BY 1
 )
 SELECT session_start_date_key, device_type, count(*) AS sessions,
-       sum(CASE WHEN depth = 1 THEN 1 ELSE 0 END) AS bounces,
+       CAST(sum(CASE WHEN depth = 1 THEN 1 ELSE 0 END) AS BIGINT) AS bounces,
        sum(CASE WHEN depth = 1 THEN 1 ELSE 0 END) / count(*) AS bounce_rate
 FROM s JOIN d USING (session_key) GROUP BY 1, 2

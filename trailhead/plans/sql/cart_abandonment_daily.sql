@@ -4,6 +4,6 @@ WITH c AS (
   WHERE starts_with(session_link_click_name, 'pdp_add to cart') GROUP BY 1
 )
 SELECT click_date_key, count(*) AS carted_sessions,
-       sum(CASE WHEN session_key NOT IN (SELECT session_key FROM digital_demand) THEN 1 ELSE 0 END) AS abandoned_sessions,
+       CAST(sum(CASE WHEN session_key NOT IN (SELECT session_key FROM digital_demand) THEN 1 ELSE 0 END) AS BIGINT) AS abandoned_sessions,
        sum(CASE WHEN session_key NOT IN (SELECT session_key FROM digital_demand) THEN 1 ELSE 0 END) / count(*) AS abandonment_rate
 FROM c GROUP BY 1

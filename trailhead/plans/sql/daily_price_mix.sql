@@ -18,15 +18,15 @@ WITH f AS (
         AND a.session_pageview_date_key = f.session_search_date_key AND a.page_name_key = f.page_name_key
   WHERE a.session_start_date_key BETWEEN 20250105 AND 20250329 AND a.product_list IS NOT NULL
 ), x AS (
-  SELECT j.* EXCLUDE (entries), entries[slot] AS entry, slot AS search_slot_number
+  SELECT j.* EXCLUDE (entries), entries[slot] AS entry, CAST(slot AS INTEGER) AS search_slot_number
   FROM j, LATERAL (SELECT unnest(range(1, len(j.entries) + 1)) AS slot)
 ), slots AS (
   SELECT session_key, clickstream_visit_page_num, session_pageview_date_key, session_pageview_date,
          page_name_key, search_type, search_term,
          CASE WHEN instr(entry, ';') > 0 THEN substr(entry, instr(entry, ';') + 1, 6) ELSE '' END AS product,
          search_slot_number,
-         CASE WHEN search_slot_number BETWEEN 1 AND 30 THEN (search_slot_number - 1) // 3 + 1 END AS row_id,
-         CASE WHEN search_slot_number BETWEEN 1 AND 30 THEN (search_slot_number - 1) % 3 + 1 END AS column_id
+         CAST(CASE WHEN search_slot_number BETWEEN 1 AND 30 THEN (search_slot_number - 1) // 3 + 1 END AS INTEGER) AS row_id,
+         CAST(CASE WHEN search_slot_number BETWEEN 1 AND 30 THEN (search_slot_number - 1) % 3 + 1 END AS INTEGER) AS column_id
   FROM x
 ), pairs AS (
   SELECT DISTINCT session_pageview_date, session_pageview_date_key, product

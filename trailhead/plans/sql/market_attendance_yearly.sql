@@ -7,8 +7,8 @@ WITH attendance AS (
   GROUP BY 1
 )
 SELECT coalesce(c.market_name, c.sponsor_store_name) AS market_store_combo,
-       year(c.start_datetime) AS year, count(*) AS sessions,
-       coalesce(sum(t.registration_count), 0) AS registrations
+       CAST(year(c.start_datetime) AS INTEGER) AS year, count(*) AS sessions,
+       CAST(coalesce(sum(t.registration_count), 0) AS BIGINT) AS registrations
 FROM course_session c LEFT JOIN attendance t ON c.sku = t.coursesessionid
 WHERE c.session_status_id <> 4 AND year(c.start_datetime) >= 2019
 GROUP BY 1, 2

@@ -5,5 +5,5 @@ WITH s AS (
          max(CASE WHEN user_search_results_returned_count = 0 THEN 1 ELSE 0 END) AS zero
   FROM session_search GROUP BY 1, 2, 3
 )
-SELECT search_term, count(*) AS searches, sum(zero) AS zero_searches, sum(zero) / count(*) AS zero_share
+SELECT search_term, count(*) AS searches, CAST(sum(zero) AS BIGINT) AS zero_searches, sum(zero) / count(*) AS zero_share
 FROM s GROUP BY 1 HAVING sum(zero) >= 1
