@@ -83,3 +83,20 @@ def test_revenue_welch_test(spark, root):
     assert row["t"] == pytest.approx(t)
     assert row["df"] == pytest.approx(df)
     assert row["p_value"] == pytest.approx(student_two_sided_py(t, df))
+
+
+def test_funnel_by_arm_sums_the_visitor_report(spark, root):
+    funnel = catalog.experiment_funnel_report(spark, root)
+    rolled = catalog.experiment_funnel_by_arm(spark, root)
+    f = funnel.agg(F.sum("pdp_count"), F.sum("atc_count"), F.sum("ordered_product_count"),
+                   F.sum("demand")).first()
+    r = rolled.agg(F.sum("products_viewed"), F.sum("products_carted"),
+                   F.sum("products_ordered"), F.sum("demand")).first()
+    assert tuple(f)[:3] == tuple(r)[:3]
+    assert (f[3] or 0) == r[3]
+    per_arm = {(x["experience"], x["navigation_category_type"]): x["visitors"]
+               for x in rolled.collect()}
+    for (arm, cat), n in per_arm.items():
+        cond = F.col("experience").eqNullSafe(arm) & F.col("navigation_category_type").eqNullSafe(cat)
+        assert funnel.filter(cond).select("visitor_key").distinct().count() == n
+    assert rolled.filter(F.col("products_carted") > F.col("products_viewed")).count() == 0

@@ -397,3 +397,27 @@ def visitor_funnel_metrics(credited: DataFrame, impacted: DataFrame) -> DataFram
                  F.sum("demand").cast(MONEY_SUM).alias("demand"),
                  F.sum("cogs").cast(MONEY_SUM).alias("cogs"))
             .select(*FUNNEL_COLUMNS))
+
+
+def funnel_by_arm(funnel: DataFrame) -> DataFrame:
+    """Per arm and navigation category: the visitor funnel summed over visitors.
+
+    Visitors and impacted visitors are distinct counts (a visitor may appear
+    under several devices); products viewed, carted and ordered, exits,
+    demand and cost are sums of the per-visitor figures, and the two rates
+    relate carts and orders to product views.
+    """
+    return (funnel.groupBy("experience", "navigation_category_type")
+            .agg(F.count_distinct("visitor_key").alias("visitors"),
+                 F.count_distinct(F.when(F.col("top_two_rows_impact_flag") == 1,
+                                         F.col("visitor_key"))).alias("impacted_visitors"),
+                 F.sum("pdp_count").alias("products_viewed"),
+                 F.sum("atc_count").alias("products_carted"),
+                 F.sum("ordered_product_count").alias("products_ordered"),
+                 F.coalesce(F.sum("exit_count"), F.lit(0)).cast("bigint").alias("search_exits"),
+                 F.coalesce(F.sum("demand"), F.lit(0)).cast(MONEY_SUM).alias("demand"),
+                 F.coalesce(F.sum("cogs"), F.lit(0)).cast(MONEY_SUM).alias("cogs"))
+            .withColumn("cart_rate", F.try_divide(F.col("products_carted").cast("double"),
+                                                  F.col("products_viewed")))
+            .withColumn("order_rate", F.try_divide(F.col("products_ordered").cast("double"),
+                                                   F.col("products_viewed"))))

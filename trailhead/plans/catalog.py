@@ -86,9 +86,17 @@ def impacted_visitors(spark: SparkSession, root: str) -> DataFrame:
     return ex.impacted_visitors(t.session_search, t.clickstream_session)
 
 
+FUNNEL_VIEW = "experiment_funnel"
+
+
 def experiment_funnel_report(spark: SparkSession, root: str) -> DataFrame:
-    """The experiment funnel report."""
-    return reports.experiment_funnel_report(Tables(spark, root))
+    """The experiment funnel report, published as a view recomputed on read."""
+    return ingest.publish_view(reports.experiment_funnel_report(Tables(spark, root)), FUNNEL_VIEW)
+
+
+def experiment_funnel_by_arm(spark: SparkSession, root: str) -> DataFrame:
+    """The funnel report rolled up per arm and navigation category."""
+    return ex.funnel_by_arm(reports.experiment_funnel_report(Tables(spark, root)))
 
 
 # ------------------------------------------------------------ merchandising

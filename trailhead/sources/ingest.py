@@ -159,3 +159,9 @@ def publish_table(df: DataFrame, name: str, location: str) -> DataFrame:
     """
     df.write.mode("overwrite").option("path", location).saveAsTable(name)
     return df.sparkSession.table(name)
+
+
+def publish_view(df: DataFrame, name: str) -> DataFrame:
+    """Publish ``df`` as a session view: readers recompute it from the sources."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)
