@@ -235,3 +235,34 @@ def test_current_review_is_latest_delivery(spark):
          "submitted_datetime": T, "last_modified_datetime": at(0)}])
     row = rv.current_reviews(deliveries).first()
     assert (row["review_text"], row["moderation_status_desc"]) == ("new", "APPROVED")
+
+
+def test_last_touch_credit_per_device_and_latest_search(spark):
+    search_cols = ("visitor_key bigint, experience string, first_test_date_time timestamp_ntz, "
+                   "device_type string, navigation_category_type string, session_key bigint, "
+                   "session_start_date_key int, session_pageview_datetime timestamp_ntz, "
+                   "search_page_num int, page_name string, page_name_key bigint, prod_list string")
+
+    def search(device, session, minutes, listing):
+        return (1, "TEST", T, device, "cat", session, 20250210, at(minutes), 1,
+                "nav_search:cat:tents", 500, listing)
+    searches = spark.createDataFrame([
+        search("mobile", 10, 0, "123456,654321"),
+        search("mobile", 10, 5, "123456"),           # later search on the same device wins
+        search("desktop", 11, 1, "123456"),          # another device keeps its own credit
+        search("mobile", 12, 30, "123456"),          # after the view: no match, kept unmatched
+        search("mobile", 13, 2, "999999"),           # does not list the product: kept unmatched
+    ], search_cols)
+    outcomes = spark.createDataFrame(
+        [(1, 500, at(10), "123456", 0, "123456", "123456", D("20.00"), D("5.00"))],
+        "visitor_key bigint, previous_page_name_key bigint, last_view_datetime timestamp_ntz, "
+        "pdp_product string, pdp_exit_flag int, atc_product string, ordered_product string, "
+        "demand decimal(38,2), cogs decimal(38,2)")
+    credited = ex.last_touch_search(searches, outcomes, _sessions(spark), WIN).collect()
+    matched = sorted((r["device_type"], r["session_key"], r["demand"]) for r in credited
+                     if r["pdp_product"] is not None)
+    unmatched = sorted(r["session_key"] for r in credited if r["pdp_product"] is None)
+    assert matched == [("desktop", 11, D("20.00")), ("mobile", 10, D("20.00"))]
+    assert [r["search_datetime"] for r in credited
+            if r["pdp_product"] is not None and r["device_type"] == "mobile"] == [at(5)]
+    assert unmatched == [12, 13]

@@ -316,37 +316,64 @@ CREDIT_COLUMNS = (
     "search_exit_flag")
 
 
+SEARCH_COLUMNS = ("visitor_key", "experience", "first_test_date_time", "device_type",
+                  "navigation_category_type", "session_key", "session_start_date_key",
+                  "search_datetime", "search_page_num", "page_name", "page_name_key", "prod_list")
+
+
 def last_touch_search(searches: DataFrame, outcomes: DataFrame, sessions: DataFrame,
                       win: DateWindow) -> DataFrame:
     """Credit each latest product view and its outcome to the latest earlier search.
 
     A view matches a search of the same visitor whose page was the view's
-    previous page, that listed the product (substring test on the list) and
-    came strictly earlier.  Among matches per visitor, arm, device and product
-    only the latest search keeps the credit; searches with no matching view
-    stay with empty product columns.  ``search_exit_flag`` is 1 when the
-    search page was the session's exit page.
+    previous page, that listed the product and came strictly earlier.  Among
+    matches per visitor, arm, device and product only the latest search
+    keeps the credit; searches with no matching view stay with empty product
+    columns, and a search whose matches all lose the credit drops out.
+    ``search_exit_flag`` is 1 when the search page was the session's exit page.
+
+    Listing is tested per entry: each search's product list is split into
+    entries, so matching is an equi-join on (visitor, page, product) with a
+    time condition.  A substring test on the whole list would have to pair
+    every search of a page with every view from it, quadratic for a visitor
+    who reloads one page many times; for ids of one width (six digits here)
+    both tests agree.
     """
     s = searches.select(
         "visitor_key", "experience", "first_test_date_time", "device_type",
         "navigation_category_type", "session_key", "session_start_date_key",
         F.col("session_pageview_datetime").alias("search_datetime"), "search_page_num",
-        "page_name", "page_name_key", "prod_list")
+        "page_name", "page_name_key", "prod_list").distinct()
+    # The searches are read twice below (matching and the final left join);
+    # checkpointing them to the shared folder computes the cohort search
+    # views once and cuts the lineage.
+    s = s.checkpoint()
     o = outcomes.select(
         F.col("visitor_key").alias("_ov"), F.col("previous_page_name_key").alias("_opk"),
         F.col("last_view_datetime").alias("_ots"), "pdp_product", "pdp_exit_flag",
         "atc_product", "ordered_product", "demand", "cogs")
-    cond = ((F.col("visitor_key") == F.col("_ov")) & (F.col("page_name_key") == F.col("_opk"))
-            & F.col("prod_list").contains(F.col("pdp_product"))
-            & (F.col("_ots") > F.col("search_datetime")))
+    listed = s.select(*[F.col(c).alias(f"_s_{c}") for c in SEARCH_COLUMNS],
+                      F.explode(F.array_distinct(F.split("prod_list", ","))).alias("_entry"))
+    matched = (listed.join(o, (F.col("_s_visitor_key") == F.col("_ov"))
+                           & (F.col("_s_page_name_key") == F.col("_opk"))
+                           & (F.col("_entry") == F.col("pdp_product"))
+                           & (F.col("_ots") > F.col("_s_search_datetime")))
+               .drop("_entry", "_ov", "_opk"))
+    same_search = None
+    for c in SEARCH_COLUMNS:
+        eq = F.col(c).eqNullSafe(F.col(f"_s_{c}"))
+        same_search = eq if same_search is None else same_search & eq
     exits = exit_pages(sessions, win).withColumn("search_exit_flag", F.lit(1))
-    joined = (s.join(o, cond, "left")
+    joined = (s.join(matched, same_search, "left")
               .join(exits, ["session_key", "page_name_key"], "left")
               .withColumn("search_exit_flag", F.coalesce("search_exit_flag", F.lit(0))))
     rank = Window.partitionBy("visitor_key", "experience", "device_type", "pdp_product").orderBy(
         F.col("search_datetime").desc(), F.col("session_key").desc(),
         F.col("page_name_key").desc(), F.col("search_page_num").desc_nulls_last(),
-        F.col("navigation_category_type").desc_nulls_last(), F.col("prod_list").desc_nulls_last())
+        F.col("navigation_category_type").desc_nulls_last(), F.col("prod_list").desc_nulls_last(),
+        F.col("_ots").desc(), F.col("pdp_exit_flag").desc_nulls_last(),
+        F.col("ordered_product").desc_nulls_last(), F.col("demand").desc_nulls_last(),
+        F.col("cogs").desc_nulls_last(), F.col("atc_product").desc_nulls_last())
     # Unmatched searches (no product) are kept whatever their rank; one
     # window pass ranks the matched ones.
     return (joined.withColumn("_rank", F.row_number().over(rank))
