@@ -69,8 +69,14 @@ def daily_price_mix(t: Tables, win: DateWindow = TRAFFIC_WINDOW,
 
 def search_front_page_report(t: Tables, win: DateWindow = TRAFFIC_WINDOW,
                              max_slot: int = mx.MAX_SLOT) -> DataFrame:
-    """Front-page slot report per fiscal week and month, term, product and slot."""
-    slots = front_page_slots(t, win, max_slot)
+    """Front-page slot report per fiscal week and month, term, product and slot.
+
+    The slot impressions feed both the pricing (their distinct day and
+    product pairs) and the final aggregation.  Recomputing them would scan the
+    page views a second time, so they are checkpointed to the shared folder
+    once; the checkpoint is far smaller than the page views it comes from.
+    """
+    slots = front_page_slots(t, win, max_slot).checkpoint()
     mix = mx.daily_price_mix(mx.effective_prices(slots, t.sku_price, max_slot))
     return mx.slot_performance(slots, mix, mx.viewing_sessions(t.session_pageview, win),
                                mx.converting_sessions(t.digital_demand, win), t.fiscal_calendar,
