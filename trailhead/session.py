@@ -8,6 +8,8 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
+from trailhead import __version__
+
 # Settings the jobs are tuned for.  AQE re-plans joins at runtime (broadcasting
 # a side only when its measured size is under the threshold, splitting skewed
 # partitions of sort-merge joins) and coalesces small shuffle partitions.
@@ -62,7 +64,9 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """Stable output folder of ``job`` for one input location.
 
     Reruns over the same input reuse the folder, so writes there replace or
-    merge rather than pile up.
+    merge rather than pile up, and streams resume from their checkpoints.  The
+    library version is part of the path: a new version never resumes state
+    (stream checkpoints, fingerprints, snapshots) written by an older one.
     """
     tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/trailhead/{job}/{tag}"
+    return f"{shared_dir(spark)}/trailhead/{__version__}/{job}/{tag}"
