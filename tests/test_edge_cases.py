@@ -266,3 +266,35 @@ def test_last_touch_credit_per_device_and_latest_search(spark):
     assert [r["search_datetime"] for r in credited
             if r["pdp_product"] is not None and r["device_type"] == "mobile"] == [at(5)]
     assert unmatched == [12, 13]
+
+
+def test_visits_stitch_across_hours_and_midnight(spark):
+    from trailhead.operators.clickstream import hit_visits
+
+    def hit(visitor, stamp, url="u1"):
+        return {"visitor_key": visitor, "date_time": stamp, "date_key": 20250210, "hit_source": 1,
+                "page_url": url, "post_evar43": None}
+    d = dt.datetime
+    rows = [
+        hit(1, d(2025, 2, 10, 10, 50)),
+        hit(1, d(2025, 2, 10, 11, 20)),                      # exactly 30 minutes: same visit
+        hit(1, d(2025, 2, 10, 11, 20), "u2"),
+        hit(1, d(2025, 2, 10, 11, 50, 0, 1)),                # 30 minutes and 1 microsecond: new visit
+        hit(1, d(2025, 2, 10, 23, 55)),
+        hit(1, d(2025, 2, 11, 0, 10)),                       # across midnight: same visit
+        hit(1, d(2025, 2, 11, 0, 10)),                       # an identical hit counts once
+        hit(2, d(2025, 2, 10, 11, 20)),
+    ]
+    valid = spark.createDataFrame(
+        [tuple(r[c] for c in ("visitor_key", "post_evar43", "date_time", "date_key", "hit_source",
+                              "page_url")) for r in rows],
+        "visitor_key bigint, post_evar43 string, date_time timestamp_ntz, date_key int, "
+        "hit_source int, page_url string")
+    got = sorted((r["visitor_key"], r["visit_number"], r["visit_start"], r["visit_end"],
+                  r["hits"], r["distinct_pages"]) for r in hit_visits(valid).collect())
+    assert got == [
+        (1, 1, d(2025, 2, 10, 10, 50), d(2025, 2, 10, 11, 20), 3, 2),
+        (1, 2, d(2025, 2, 10, 11, 50, 0, 1), d(2025, 2, 10, 11, 50, 0, 1), 1, 1),
+        (1, 3, d(2025, 2, 10, 23, 55), d(2025, 2, 11, 0, 10), 2, 1),
+        (2, 1, d(2025, 2, 10, 11, 20), d(2025, 2, 10, 11, 20), 1, 1),
+    ]
