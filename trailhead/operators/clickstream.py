@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailhead.functions.dates import date_key
-from trailhead.functions.text import CART_CLICK_PREFIX, normalized_term
+from trailhead.functions.dates import DateWindow, date_key
+from trailhead.functions.text import CART_CLICK_PREFIX, entry_product, normalized_term
 from trailhead.operators.experiment import not_bot
 from trailhead.operators.merchandising import fiscal_periods
 
@@ -258,3 +258,54 @@ def slot_click_through(slots: DataFrame, pageviews: DataFrame, max_slot: int = 3
             .agg(F.count(F.lit(1)).alias("impressions"),
                  F.count("_clicked").alias("clicks"))
             .withColumn("ctr", F.col("clicks") / F.col("impressions")))
+
+
+def search_term_conversion(searches: DataFrame, pageviews: DataFrame, lines: DataFrame,
+                           win: DateWindow) -> DataFrame:
+    """Per search day and normalised term: how many searching sessions went on to a
+    listed product's page next, and how many ordered a listed product later in
+    the same session.
+
+    A search is a distinct (session, visit page, page key) of the search
+    table in ``win``; its listing comes from the page view at that position.
+    The list is split into product entries, so both follow-ups are equi-joins
+    on (session, product) with a position or time condition; a session's
+    work is bounded by its own views and orders.
+    """
+    s = (searches.filter(win.keys("session_search_date_key"))
+         .select("session_key", "clickstream_visit_page_num", "page_name_key",
+                 "session_search_date_key",
+                 normalized_term("navigation_search_term").alias("search_term"))
+         .distinct())
+    views = pageviews.select("session_key", "clickstream_visit_page_num", "page_name_key",
+                             "product_list", "session_pageview_datetime").distinct()
+    listed = (s.join(views, ["session_key", "clickstream_visit_page_num", "page_name_key"], "left")
+              .select("session_key", "clickstream_visit_page_num", "page_name_key",
+                      "session_search_date_key", "search_term", "session_pageview_datetime",
+                      F.explode_outer(F.array_distinct(F.transform(
+                          F.split("product_list", ","), lambda e: entry_product(e))))
+                      .alias("_product")))
+    nxt = (pageviews.filter(F.col("page_template") == PRODUCT_TEMPLATE)
+           .select("session_key",
+                   (F.col("clickstream_visit_page_num") - 1).alias("clickstream_visit_page_num"),
+                   F.col("product").alias("_product")).distinct()
+           .withColumn("_clicked", F.lit(1)))
+    orders = (lines.groupBy("session_key", F.col("product").alias("_product"))
+              .agg(F.max("order_datetime").alias("_last_order")))
+    marked = (listed.join(nxt, ["session_key", "clickstream_visit_page_num", "_product"], "left")
+              .join(orders, ["session_key", "_product"], "left")
+              .withColumn("_ordered", (F.col("_last_order") >= F.col("session_pageview_datetime"))
+                          .cast("int")))
+    per_search = (marked.groupBy("session_key", "clickstream_visit_page_num", "page_name_key",
+                                 "session_search_date_key", "search_term")
+                  .agg(F.coalesce(F.max("_clicked"), F.lit(0)).alias("clicked"),
+                       F.coalesce(F.max("_ordered"), F.lit(0)).alias("ordered")))
+    return (per_search.groupBy("session_search_date_key", "search_term")
+            .agg(F.count(F.lit(1)).alias("searches"),
+                 F.count_distinct("session_key").alias("sessions"),
+                 F.count_distinct(F.when(F.col("clicked") == 1, F.col("session_key")))
+                 .alias("click_sessions"),
+                 F.count_distinct(F.when(F.col("ordered") == 1, F.col("session_key")))
+                 .alias("order_sessions"))
+            .withColumn("click_rate", F.col("click_sessions") / F.col("sessions"))
+            .withColumn("order_rate", F.col("order_sessions") / F.col("sessions")))

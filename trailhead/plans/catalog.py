@@ -287,6 +287,13 @@ def top_search_terms_weekly(spark: SparkSession, root: str) -> DataFrame:
     return cs.top_search_terms_weekly(t.session_search, t.fiscal_calendar)
 
 
+def search_term_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and term: searching sessions that clicked through to or ordered a listed product."""
+    t = Tables(spark, root)
+    return cs.search_term_conversion(t.session_search, t.session_pageview, t.digital_demand,
+                                     TRAFFIC_WINDOW)
+
+
 def slot_click_through(spark: SparkSession, root: str) -> DataFrame:
     """Click-through from front-page slots to the product shown there."""
     t = Tables(spark, root)
