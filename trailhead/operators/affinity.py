@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trailhead.session import cut_lineage
+
 CHUNK = 1000
 
 
@@ -88,12 +90,12 @@ def connected_components(edges: DataFrame, spark: SparkSession, src: str = "a",
             .unionByName(edges.select(F.col(dst).alias("v"), F.col(src).alias("u")))
             .distinct())
     labels = both.select(F.col("v"), F.col("v").alias("label")).distinct()
-    labels = labels.checkpoint()
+    labels = cut_lineage(labels)
     for _ in range(max_rounds):
         offered = (both.join(labels.withColumnRenamed("v", "u"), "u")
                    .select("v", "label"))
-        updated = (offered.unionByName(labels).groupBy("v").agg(F.min("label").alias("label"))
-                   .checkpoint())
+        updated = cut_lineage(offered.unionByName(labels).groupBy("v")
+                              .agg(F.min("label").alias("label")))
         changed = (updated.join(labels.withColumnRenamed("label", "_old"), "v")
                    .filter(F.col("label") < F.col("_old")).limit(1).count())
         labels = updated
@@ -137,10 +139,10 @@ def pagerank(nodes: DataFrame, edges: DataFrame, spark: SparkSession, damping: f
     """
     n = nodes.count()
     out_w = edges.groupBy("src").agg(F.sum("w").alias("_wout"))
-    norm = (edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("_wout")).alias("p"))
-            .checkpoint())
-    has_out = out_w.select(F.col("src").alias("node")).checkpoint()
-    ranks = nodes.select("node", F.lit(1.0 / n).alias("rank")).checkpoint()
+    norm = cut_lineage(edges.join(out_w, "src")
+                       .select("src", "dst", (F.col("w") / F.col("_wout")).alias("p")))
+    has_out = cut_lineage(out_w.select(F.col("src").alias("node")))
+    ranks = cut_lineage(nodes.select("node", F.lit(1.0 / n).alias("rank")))
     for step in range(1, max_iter + 1):
         dangling = ranks.join(has_out, "node", "left_anti").agg(
             F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
@@ -150,8 +152,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, spark: SparkSession, damping: f
         updated = (nodes.join(flow, "node", "left")
                    .select("node", (F.lit((1 - damping) / n)
                                     + damping * (F.coalesce("_in", F.lit(0.0)) + dangling / n))
-                           .alias("rank"))
-                   .checkpoint())
+                           .alias("rank")))
+        updated = cut_lineage(updated)
         previous, ranks = ranks, updated
         if step % check_every == 0:
             change = (ranks.join(previous.withColumnRenamed("rank", "_old"), "node")
@@ -163,6 +165,6 @@ def pagerank(nodes: DataFrame, edges: DataFrame, spark: SparkSession, damping: f
 
 def navigation_pagerank(pageviews: DataFrame, spark: SparkSession, **kw) -> DataFrame:
     """PageRank of page names over the visitors' page-to-page steps."""
-    nodes = pageviews.select(F.col("page_name_key").alias("node")).distinct().checkpoint()
+    nodes = cut_lineage(pageviews.select(F.col("page_name_key").alias("node")).distinct())
     ranks = pagerank(nodes, navigation_edges(pageviews), spark, **kw)
     return ranks.select(F.col("node").alias("page_name_key"), "rank")

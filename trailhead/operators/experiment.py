@@ -16,6 +16,7 @@ from trailhead.functions.dates import DateWindow
 from trailhead.functions.keys import visitor_key_from_id
 from trailhead.functions.text import (CART_CLICK_PATTERN, drop_first_char, is_search_page,
                                       page_name_term, strip_semicolons)
+from trailhead.session import cut_lineage
 
 # Experiment tags: the common prefix and the two arms.  Other tags with the
 # prefix (unknown variants) map to a null arm.
@@ -347,7 +348,7 @@ def last_touch_search(searches: DataFrame, outcomes: DataFrame, sessions: DataFr
     # The searches are read twice below (matching and the final left join);
     # checkpointing them to the shared folder computes the cohort search
     # views once and cuts the lineage.
-    s = s.checkpoint()
+    s = cut_lineage(s)
     o = outcomes.select(
         F.col("visitor_key").alias("_ov"), F.col("previous_page_name_key").alias("_opk"),
         F.col("last_view_datetime").alias("_ots"), "pdp_product", "pdp_exit_flag",

@@ -17,6 +17,7 @@ from trailhead.functions.dates import EXPERIMENT_WINDOW, TRAFFIC_WINDOW, DateWin
 from trailhead.operators import experiment as ex
 from trailhead.operators import merchandising as mx
 from trailhead.operators import reviews as rv
+from trailhead.session import cut_lineage
 from trailhead.sources.tables import Tables
 
 
@@ -76,7 +77,7 @@ def search_front_page_report(t: Tables, win: DateWindow = TRAFFIC_WINDOW,
     page views a second time, so they are checkpointed to the shared folder
     once; the checkpoint is far smaller than the page views it comes from.
     """
-    slots = front_page_slots(t, win, max_slot).checkpoint()
+    slots = cut_lineage(front_page_slots(t, win, max_slot))
     mix = mx.daily_price_mix(mx.effective_prices(slots, t.sku_price, max_slot))
     return mx.slot_performance(slots, mix, mx.viewing_sessions(t.session_pageview, win),
                                mx.converting_sessions(t.digital_demand, win), t.fiscal_calendar,

@@ -6,7 +6,8 @@ import hashlib
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 from trailhead import __version__
 
@@ -70,3 +71,19 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """
     tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/trailhead/{__version__}/{job}/{tag}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and return it read from there.
+
+    A plain eager checkpoint computes its input twice (once for the action,
+    once to write the files); persisting first lets the checkpoint write from
+    the cached blocks, and the cache is dropped once the files exist.  Lost
+    cached blocks are recomputed from the lineage, so executor loss is
+    survived.
+    """
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from trailhead.operators.experiment import rejected_hits, valid_hits
 from trailhead.operators.pricebook import validate_price_book
 from trailhead.operators.reviews import REVIEW_COLUMNS, current_reviews
+from trailhead.session import cut_lineage
 from trailhead.sources.schemas import SESSION_PAGEVIEW, SKU_REVIEW
 from trailhead.sources.storage import child_dirs, exists
 
@@ -138,7 +139,7 @@ def restate_order_demand(spark: SparkSession, lines: DataFrame, out: str) -> str
     else:
         touched = prints
     # Materialise the changed days so the writes below do not read what they replace.
-    touched = touched.checkpoint()
+    touched = cut_lineage(touched)
     recomputed = daily_product_demand(
         distinct.join(touched.select("order_date_key"), "order_date_key", "left_semi"))
     overwrite_partitions(recomputed, daily_path, "order_date_key")
