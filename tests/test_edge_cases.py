@@ -298,3 +298,16 @@ def test_visits_stitch_across_hours_and_midnight(spark):
         (1, 3, d(2025, 2, 10, 23, 55), d(2025, 2, 11, 0, 10), 2, 1),
         (2, 1, d(2025, 2, 10, 11, 20), d(2025, 2, 10, 11, 20), 1, 1),
     ]
+
+
+def test_catalog_tables_read_like_folders(spark, scratch):
+    import os
+    from trailhead.sources.tables import CatalogTables, Tables
+    from conftest import sf_dir
+    folder = Tables(spark, sf_dir("sf0.001")).sku_price
+    spark.sql("CREATE DATABASE IF NOT EXISTS shop_catalog_check")
+    (folder.write.mode("overwrite").option("path", os.path.join(scratch, "sku_price"))
+     .saveAsTable("shop_catalog_check.sku_price"))
+    from_catalog = CatalogTables(spark, "shop_catalog_check").sku_price
+    assert from_catalog.schema == folder.schema
+    assert from_catalog.exceptAll(folder).count() == 0 and folder.exceptAll(from_catalog).count() == 0

@@ -22,23 +22,32 @@ GRID_WIDTH = 3
 
 def first_search_per_session(searches: DataFrame, win: DateWindow,
                              categories: tuple[str, ...] = ("cat",),
-                             template: str = "nav_search") -> DataFrame:
+                             template: str | None = "nav_search",
+                             typed_term_off_navigation: bool = False) -> DataFrame:
     """First visit position and repeat count of plain first-page category searches.
 
     Plain: no refinement ('' exactly; null fails), result page 1, a category
-    in ``categories``, the given page template and at least one result.  One
-    row per session, day, search type, stored term and page key.
+    in ``categories``, the given page template (``None`` admits any) and at
+    least one result.  One row per session, day, search type, term and page
+    key.  The term is the stored navigation term, or with
+    ``typed_term_off_navigation`` the user's typed term on pages other than
+    navigation searches.
     """
-    plain = searches.filter(
-        win.keys("session_search_date_key")
-        & (F.col("search_refinement_type") == "")
-        & (F.col("search_page_num") == 1)
-        & F.col("navigation_category_type").isin(*categories)
-        & (F.col("page_template") == template)
-        & (F.col("user_search_results_returned_count") > 0))
-    return (plain.groupBy("session_key", "session_search_date_key",
-                          F.col("page_template").alias("search_type"),
-                          F.col("navigation_search_term").alias("search_term"), "page_name_key")
+    cond = (win.keys("session_search_date_key")
+            & (F.col("search_refinement_type") == "")
+            & (F.col("search_page_num") == 1)
+            & F.col("navigation_category_type").isin(*categories)
+            & (F.col("user_search_results_returned_count") > 0))
+    if template is not None:
+        cond = cond & (F.col("page_template") == template)
+    term = F.col("navigation_search_term")
+    if typed_term_off_navigation:
+        term = F.when(F.col("page_template") == "nav_search", term) \
+            .otherwise(F.col("user_search_term"))
+    return (searches.filter(cond)
+            .groupBy("session_key", "session_search_date_key",
+                     F.col("page_template").alias("search_type"),
+                     term.alias("search_term"), "page_name_key")
             .agg(F.count_distinct("clickstream_visit_page_num").alias("count_times"),
                  F.min("clickstream_visit_page_num").alias("first_time")))
 

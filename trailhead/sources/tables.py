@@ -40,3 +40,24 @@ class Tables:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.root, name)
         return self._cache[name]
+
+
+class CatalogTables(Tables):
+    """The same accessor over tables registered in a Spark catalog database.
+
+    ``CatalogTables(spark, "clickstream")`` serves ``clickstream.session_pageview``
+    and so on (``database`` may name a catalog too, ``"prod.clickstream"``),
+    checked against the declared schema's column names and types.
+    """
+
+    def __init__(self, spark: SparkSession, database: str):
+        super().__init__(spark, database)
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in SCHEMAS:
+            raise AttributeError(name)
+        if name not in self._cache:
+            df = self.spark.table(f"{self.root}.{name}")
+            self._cache[name] = df.select(*[df[f.name].cast(f.dataType).alias(f.name)
+                                            for f in SCHEMAS[name].fields])
+        return self._cache[name]
