@@ -157,11 +157,14 @@ def cohort_search_views(pageviews: DataFrame, searches: DataFrame, cohort: DataF
                        "device_type", navigation_category().alias("navigation_category_type")))
     keys = ["session_key", "page_name_key", "clickstream_visit_page_num", "search_page_num",
             "search_term"]
-    joined = (views.join(matched, keys)
-              .join(bots.select("session_key"), "session_key", "left_anti"))
+    # The cohort (at most three rows per visitor) is joined first: broadcast,
+    # it filters the page views map-side before the five-key join shuffles
+    # them; otherwise adaptive execution splits a hot visitor's partition.
     c = cohort.select(F.col("visitor_key").alias("_cv"), "experience", "first_test_date_time")
-    joined = joined.join(c, (F.col("visitor_key") == F.col("_cv"))
+    exposed = views.join(c, (F.col("visitor_key") == F.col("_cv"))
                          & (F.col("first_test_date_time") <= F.col("session_pageview_datetime")))
+    joined = (exposed.join(matched, keys)
+              .join(bots.select("session_key"), "session_key", "left_anti"))
     return joined.select(*COHORT_SEARCH_COLUMNS).distinct()
 
 
