@@ -53,11 +53,11 @@ def entry_product(column: str | Column, width: int = 6) -> Column:
     return F.when(pos > 0, c.substr(pos + 1, F.lit(width))).otherwise(F.lit(""))
 
 
-def squash_whitespace(column: str | Column) -> Column:
+def trim_whitespace(column: str | Column) -> Column:
     """Trim white space at both ends."""
     return F.regexp_replace(_col(column), r"^\s+|\s+$", "")
 
 
 def normalized_term(column: str | Column) -> Column:
     """A search term with surrounding white space removed, lower-cased."""
-    return F.lower(squash_whitespace(column))
+    return F.lower(trim_whitespace(column))

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailhead.functions.text import squash_whitespace
+from trailhead.functions.text import trim_whitespace
 
 # Rating questions: output prefix and feature id.
 FEATURES = {
@@ -40,7 +40,7 @@ REVIEW_COLUMNS = ("sku_review_id", "product", "sku", "review_title", "review_tex
 
 def normalized_status(column: str | Column = "moderation_status_desc") -> Column:
     c = F.col(column) if isinstance(column, str) else column
-    return F.upper(squash_whitespace(c))
+    return F.upper(trim_whitespace(c))
 
 
 def current_reviews(deliveries: DataFrame) -> DataFrame:
