@@ -24,9 +24,14 @@ def session_devices(sessions: DataFrame) -> DataFrame:
 
 def approx_daily_visitors(pageviews: DataFrame, sessions: DataFrame,
                           lg_k: int = HLL_LG_K) -> DataFrame:
-    """Approximate distinct visitors per view day and device (HLL sketch)."""
-    j = pageviews.select("session_key", "visitor_key", "session_pageview_date_key") \
-        .join(session_devices(sessions), "session_key")
+    """Approximate distinct visitors per view day and device (HLL sketch).
+
+    Page views are first reduced to distinct (session, day, visitor), which
+    combines map-side and leaves about one row per session and day, so the
+    join that brings in the device moves sessions rather than page views.
+    """
+    visits = pageviews.select("session_key", "visitor_key", "session_pageview_date_key").distinct()
+    j = visits.join(session_devices(sessions), "session_key")
     return (j.groupBy("session_pageview_date_key", "device_type")
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("visitor_key", lg_k)).alias("visitors")))
 
