@@ -277,8 +277,11 @@ def search_term_conversion(searches: DataFrame, pageviews: DataFrame, lines: Dat
                  "session_search_date_key",
                  normalized_term("navigation_search_term").alias("search_term"))
          .distinct())
-    views = pageviews.select("session_key", "clickstream_visit_page_num", "page_name_key",
-                             "product_list", "session_pageview_datetime").distinct()
+    # Only views that list products can lead to a click-through or an order;
+    # a search whose view is dropped here still counts, with neither.
+    views = (pageviews.filter(F.col("product_list").isNotNull())
+             .select("session_key", "clickstream_visit_page_num", "page_name_key",
+                     "product_list", "session_pageview_datetime").distinct())
     listed = (s.join(views, ["session_key", "clickstream_visit_page_num", "page_name_key"], "left")
               .select("session_key", "clickstream_visit_page_num", "page_name_key",
                       "session_search_date_key", "search_term", "session_pageview_datetime",
