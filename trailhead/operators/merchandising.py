@@ -79,7 +79,9 @@ def result_slots(pageviews: DataFrame, firsts: DataFrame, win: DateWindow,
     A view delivered twice lists its slots twice.  With ``max_slot`` the list
     is cut before it is exploded, so slots past it never become rows.
     """
-    views = (pageviews.filter(win.keys("session_start_date_key"))
+    # A view without a list has no slots, so it is dropped before the join.
+    views = (pageviews.filter(win.keys("session_start_date_key")
+                              & F.col("product_list").isNotNull())
              .select("session_key", "clickstream_visit_page_num", "session_pageview_date_key",
                      "session_pageview_date", "page_name_key", "product_list"))
     starts = firsts.select("session_key",
