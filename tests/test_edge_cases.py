@@ -311,3 +311,51 @@ def test_catalog_tables_read_like_folders(spark, scratch):
     from_catalog = CatalogTables(spark, "shop_catalog_check").sku_price
     assert from_catalog.schema == folder.schema
     assert from_catalog.exceptAll(folder).count() == 0 and folder.exceptAll(from_catalog).count() == 0
+
+
+def test_search_views_start_at_first_exposure(spark):
+    cohort = spark.createDataFrame([(1, "TEST", at(0))],
+                                   "visitor_key bigint, experience string, "
+                                   "first_test_date_time timestamp_ntz")
+
+    def view(num, minutes):
+        return {"visitor_key": 1, "session_key": 10, "clickstream_visit_page_num": num,
+                "page_name_key": 500, "page_name": "nav_search:cat:tents", "search_page_num": 1,
+                "session_start_date_key": 20250210, "session_pageview_datetime": at(minutes),
+                "page_url": "u", "product_list": ";123456"}
+
+    def search(num):
+        return {"session_key": 10, "clickstream_visit_page_num": num, "page_name_key": 500,
+                "page_name": "nav_search:cat:tents", "search_page_num": 1,
+                "navigation_search_term": "tents", "search_sort_type": "default",
+                "session_search_date_key": 20250210, "device_type": "mobile",
+                "navigation_category_type": "cat", "search_refinement_type": ""}
+    views = frame(spark, "session_pageview", [view(1, -1), view(2, 0)])
+    searches = frame(spark, "session_search", [search(1), search(2)])
+    bots = spark.createDataFrame([], "session_key bigint")
+    rows = ex.cohort_search_views(views, searches, cohort, bots, WIN).collect()
+    assert [(r["clickstream_visit_page_num"], r["prod_list"]) for r in rows] == [(2, "123456")]
+
+
+def test_site_wide_sessions_add_once_per_impression(spark):
+    day = dt.date(2025, 1, 10)
+    slots = spark.createDataFrame(
+        [(s, 3, 20250110, day, 7, "nav_search", "tents", "123456", 1, 1, 1) for s in (1, 2, 3)],
+        "session_key bigint, clickstream_visit_page_num int, session_pageview_date_key int, "
+        "session_pageview_date date, page_name_key bigint, search_type string, search_term string, "
+        "product string, search_slot_number int, row_id int, column_id int")
+    mix = spark.createDataFrame(
+        [(day, 20250110, "123456", D("10.00"), D("10.00"), D("10.000000"), 1, 0, 0, 0, 1, 0)],
+        "session_pageview_date date, session_pageview_date_key int, product string, "
+        "min_sku_price decimal(12,2), max_sku_price decimal(12,2), avg_sku_price decimal(16,6), "
+        "total_sku bigint, sale_sku bigint, super_clearance_sku bigint, clearance_sku bigint, "
+        "regular_sku bigint, outlet_sku bigint")
+    views = spark.createDataFrame([("123456", 20250110, 10)],
+                                  "product string, session_pageview_date_key int, sessions_pdp bigint")
+    converts = spark.createDataFrame([], "product string, order_date_key int, sessions_convert bigint")
+    calendar = frame(spark, "fiscal_calendar", [{"date_key": 20250110, "calendar_date": day,
+                                                 "fiscal_year": 2024, "fiscal_quarter": 4,
+                                                 "fiscal_month": 12, "fiscal_week": 49}])
+    row = mx.slot_performance(slots, mix, views, converts, calendar).first()
+    assert (row["searches"], row["sessions_pdp"], row["sessions_convert"]) == (3, 30, 0)
+    assert (row["fiscal_week"], row["row_id"], row["column_id"]) == (49, 1, 1)
