@@ -30,11 +30,11 @@ class DateWindow:
 
     def keys(self, column: str | Column) -> Column:
         """``column`` (a ``yyyyMMdd`` key) lies in the window."""
-        return _col(column).between(self.start_key, self.end_key)
+        return as_column(column).between(self.start_key, self.end_key)
 
     def dates(self, column: str | Column) -> Column:
         """``column`` (a date) lies in the window."""
-        return _col(column).between(F.lit(self.start), F.lit(self.end))
+        return as_column(column).between(F.lit(self.start), F.lit(self.end))
 
 
 def date_key_of(day: dt.date) -> int:
@@ -43,16 +43,17 @@ def date_key_of(day: dt.date) -> int:
 
 def date_key(column: str | Column) -> Column:
     """``yyyyMMdd`` integer key of a date or timestamp column."""
-    c = _col(column)
+    c = as_column(column)
     return (F.year(c) * 10000 + F.month(c) * 100 + F.dayofmonth(c)).cast("int")
 
 
 def midnight(column: str | Column) -> Column:
     """Start of the day of a date, as a zone-less timestamp."""
-    return _col(column).cast("timestamp_ntz")
+    return as_column(column).cast("timestamp_ntz")
 
 
-def _col(column: str | Column) -> Column:
+def as_column(column: str | Column) -> Column:
+    """A column given by name or as an expression."""
     return F.col(column) if isinstance(column, str) else column
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trailhead.functions.dates import _col
+from trailhead.functions.dates import as_column
 
 # Price types named by the cents a price ends in, as printed with two decimals.
 SALE = "Sale"                        # last digit 9
@@ -23,7 +23,7 @@ def price_type(price: str | Column) -> Column:
     two characters of the price printed with two decimals (``19.90`` is
     Regular, ``19.09`` Sale) and stays inside generated code.
     """
-    cents = (F.abs(_col(price).cast("decimal(12,2)")) * 100).cast("bigint") % 100
+    cents = (F.abs(as_column(price).cast("decimal(12,2)")) * 100).cast("bigint") % 100
     return (F.when(cents % 10 == 9, F.lit(SALE))
             .when(cents == 93, F.lit(CLEARANCE))
             .when(cents == 83, F.lit(SUPER_CLEARANCE))

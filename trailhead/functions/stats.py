@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
-from trailhead.functions.dates import _col
+from trailhead.functions.dates import as_column
 
 
 def _normal_two_sided(z: float) -> float:
@@ -84,19 +84,19 @@ def _student_two_sided_udf(t: pd.Series, df: pd.Series) -> pd.Series:
 
 def normal_two_sided_p(z: str | Column) -> Column:
     """``2 (1 - Phi(|z|))``; null for a null ``z``."""
-    c = _col(z)
+    c = as_column(z)
     p = _normal_two_sided_udf(c)
     return F.when(c.isNotNull() & ~F.isnan(c), p)
 
 
 def chi_square_1df_upper(x: str | Column) -> Column:
     """Upper tail of chi-square with one degree of freedom: ``2 (1 - Phi(sqrt(x)))``."""
-    return normal_two_sided_p(F.sqrt(_col(x)))
+    return normal_two_sided_p(F.sqrt(as_column(x)))
 
 
 def student_two_sided_p(t: str | Column, df: str | Column) -> Column:
     """Two-sided tail probability of Student's t with ``df`` degrees of freedom."""
-    tc, dc = _col(t), _col(df)
+    tc, dc = as_column(t), as_column(df)
     p = _student_two_sided_udf(tc, dc)
     return F.when(tc.isNotNull() & dc.isNotNull() & ~F.isnan(tc) & ~F.isnan(dc), p)
 
