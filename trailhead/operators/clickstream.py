@@ -89,7 +89,13 @@ def bounce_rate_daily(sessions: DataFrame, pageviews: DataFrame) -> DataFrame:
 
 
 def _views(pageviews: DataFrame) -> DataFrame:
-    return pageviews.select("session_key", "clickstream_visit_page_num", "page_template").distinct()
+    """Distinct (session, visit page, template) views, hash-partitioned by session.
+
+    Partitioning by session once serves both the de-duplication and the
+    per-session windows that follow, so the page views are shuffled once.
+    """
+    return (pageviews.select("session_key", "clickstream_visit_page_num", "page_template")
+            .repartition("session_key").distinct())
 
 
 def page_exit_rate(pageviews: DataFrame) -> DataFrame:
