@@ -20,10 +20,6 @@ def spark():
     warehouse = tempfile.mkdtemp(prefix="trailhead-warehouse-")
     session = local_session("trailhead-tests", cores=4, shuffle_partitions=8,
                             extra={"spark.sql.warehouse.dir": warehouse})
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="trailhead-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     yield session
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trailhead.operators.graphs import connected_components
 from trailhead.session import cut_lineage
 
 CHUNK = 1000
@@ -77,43 +78,16 @@ def frequently_bought_together(lines: DataFrame, min_orders: int = 2,
                     (F.col("orders") / F.col("_orders_a")).alias("confidence")))
 
 
-def connected_components(edges: DataFrame, spark: SparkSession, src: str = "a",
-                         dst: str = "b", max_rounds: int = 100) -> DataFrame:
-    """Label each vertex of an undirected graph with the smallest vertex of its component.
-
-    Min-label propagation: every round each vertex takes the smallest label
-    among itself and its neighbours, until no label changes.  The labels are
-    checkpointed each round, so the plan does not grow with the rounds and a
-    lost executor recomputes one round only.
-    """
-    both = (edges.select(F.col(src).alias("v"), F.col(dst).alias("u"))
-            .unionByName(edges.select(F.col(dst).alias("v"), F.col(src).alias("u")))
-            .distinct())
-    labels = both.select(F.col("v"), F.col("v").alias("label")).distinct()
-    labels = cut_lineage(labels)
-    for _ in range(max_rounds):
-        offered = (both.join(labels.withColumnRenamed("v", "u"), "u")
-                   .select("v", "label"))
-        updated = cut_lineage(offered.unionByName(labels).groupBy("v")
-                              .agg(F.min("label").alias("label")))
-        changed = (updated.join(labels.withColumnRenamed("label", "_old"), "v")
-                   .filter(F.col("label") < F.col("_old")).limit(1).count())
-        labels = updated
-        if changed == 0:
-            break
-    return labels
-
-
 def affinity_components(pageviews: DataFrame, spark: SparkSession, min_sessions: int = 20,
                         chunk: int = CHUNK) -> DataFrame:
     """Products linked by at least ``min_sessions`` co-viewing sessions, as components."""
     links = (co_view_counts(pageviews, chunk)
              .filter((F.col("sessions") >= min_sessions) & (F.col("product") < F.col("partner")))
              .select(F.col("product").alias("a"), F.col("partner").alias("b")))
-    labels = connected_components(links, spark)
-    size = F.count(F.lit(1)).over(Window.partitionBy("label"))
-    return labels.select(F.col("v").alias("product"), F.col("label").alias("component"),
-                         size.alias("component_size"))
+    labels = connected_components(links)
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
+    return (labels.join(sizes, "label")
+            .select(F.col("v").alias("product"), F.col("label").alias("component"), "component_size"))
 
 
 def navigation_edges(pageviews: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -48,20 +49,13 @@ def shared_dir(spark: SparkSession) -> str:
     cluster the setting must name shared storage; only a local-mode session
     without the setting gets a fresh temporary folder.
     """
+    context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(configured)
-        return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
-    folder = tempfile.mkdtemp(prefix="trailhead-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    if not context.getCheckpointDir():
+        if not configured and not context.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="trailhead-"))
+    return (configured or context.getCheckpointDir()).rstrip("/")
 
 
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
@@ -85,8 +79,29 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     cached blocks are recomputed from the lineage, so executor loss is
     survived.
     """
+    shared_dir(df.sparkSession)
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return cached.checkpoint(eager=True)
     finally:
         cached.unpersist()
+
+
+def fresh_dir(spark: SparkSession, name: str) -> str:
+    """A new folder path below the shared one, grouped by application.
+
+    Whatever an application left there can go once it has ended.
+    """
+    return f"{shared_dir(spark)}/trailhead/runs/{spark.sparkContext.applicationId}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str = "step") -> DataFrame:
+    """Write ``df`` as a compressed Parquet table in the shared folder and read it back.
+
+    Cuts the lineage like ``cut_lineage``, for results too large to cache
+    beside their files; Spark also learns the table's size, so a small one is
+    broadcast without a measured shuffle.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
