@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailhead.llm.bytebpe import decode_documents, encode_documents
+from trailhead.llm.links import finite
 from trailhead.llm.packing import pack_documents
 from trailhead.llm.tokenstore import read_token_store, write_token_store
+from trailhead.llm.vectordedup import near_duplicate_vectors
+from trailhead.llm.vectorsearch import to_integers, top_inner_products
 from trailhead.llm.wordbpe import tokenizer_path
 from trailhead.session import fresh_dir
 
@@ -37,3 +40,15 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     pieces = pack_documents(table(spark, sf_dir, "documents"), tokenizer_path("word_bpe_49k.json"), end_id=2)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
+
+
+def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Link all embeddings of a label with a cosine of at least 0.93 and keep one of each component."""
+    return near_duplicate_vectors(table(spark, sf_dir, "embeddings"), min_cosine=0.93)
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five embeddings of largest integer inner product for every fiftieth one."""
+    vectors = table(spark, sf_dir, "embeddings").filter(finite(F.col("embedding")))
+    whole = vectors.select("vec_id", to_integers(F.col("embedding")).alias("embedding"))
+    return top_inner_products(whole, F.col("vec_id") % 50 == 0, k=5)
