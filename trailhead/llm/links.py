@@ -39,15 +39,22 @@ def found_links(left: np.ndarray, right: np.ndarray, linked: np.ndarray, left_we
     return np.concatenate([left, right]), np.concatenate([n_left, n_right]), np.concatenate([low_left, low_right])
 
 
-def in_block_pairs(rows: DataFrame, group: list[str], key: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def in_block_pairs(rows: DataFrame, group: list[str], key: str, sized: DataFrame | None = None,
+                   weight: str | None = None, block_weight: int = 0) -> DataFrame:
     """Deal each group's rows into blocks, and each block to every pair of blocks it belongs to.
 
     Adds ``block_a`` <= ``block_b`` and ``block`` (the row's own).  Grouped by
     ``group``, ``block_a`` and ``block_b``, any two rows of a group meet in
-    exactly one task, and no task gets much more than two blocks.
+    exactly one task, and no task gets much more than two blocks.  Blocks hold
+    about ``BLOCK_ROWS`` rows, or fewer where their ``weight`` would exceed
+    ``block_weight``.  ``sized`` holds the same rows in a form cheaper to count.
     """
-    sizes = (rows.groupBy(*group).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
-             .select(*group, F.ceil(F.col("_n") / block_rows).cast("int").alias("_blocks")))
+    blocks = F.count(F.lit(1)) / BLOCK_ROWS
+    if weight:
+        blocks = F.greatest(blocks, F.sum(weight) / block_weight)
+    sizes = ((rows if sized is None else sized).groupBy(*group)
+             .agg(F.count(F.lit(1)).alias("_n"), F.ceil(blocks).cast("int").alias("_blocks"))
+             .filter("_n > 1").drop("_n"))
     dealt = (rows.join(sizes, group)
              .withColumn("block", F.pmod(F.xxhash64(key), F.col("_blocks")).cast("int"))
              .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))))
@@ -55,6 +62,11 @@ def in_block_pairs(rows: DataFrame, group: list[str], key: str, block_rows: int
             .drop("_blocks", "_other"))
 
 
+def broadcast_if_small(table: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """Mark a written table of narrow rows for broadcast if it has at most ``max_rows``; else leave the join to Spark."""
+    return F.broadcast(table) if table.count() <= max_rows else table
+
+
 def linked_groups(found: DataFrame) -> DataFrame:
     """Sum up what the tasks found (id, n_links, low): id, n_links and component_id of each linked row."""
     found = stored(found, "found-links")

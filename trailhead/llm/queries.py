@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trailhead.llm.bytebpe import decode_documents, encode_documents
 from trailhead.llm.links import finite
+from trailhead.llm.ngramjoin import similar_documents
 from trailhead.llm.packing import pack_documents
 from trailhead.llm.tokenstore import read_token_store, write_token_store
 from trailhead.llm.vectordedup import near_duplicate_vectors
@@ -52,3 +53,8 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     vectors = table(spark, sf_dir, "embeddings").filter(finite(F.col("embedding")))
     whole = vectors.select("vec_id", to_integers(F.col("embedding")).alias("embedding"))
     return top_inner_products(whole, F.col("vec_id") % 50 == 0, k=5)
+
+
+def similar_document_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group all documents whose five-word shingles are at least 80 % alike."""
+    return similar_documents(table(spark, sf_dir, "documents"), min_similarity=0.8)
