@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailhead.llm.bytebpe import decode_documents, encode_documents
+from trailhead.llm.compression import CompressionClassifier, fit_classifier
 from trailhead.llm.links import finite
 from trailhead.llm.ngramjoin import similar_documents
 from trailhead.llm.packing import pack_documents
 from trailhead.llm.tokenstore import read_token_store, write_token_store
+from trailhead.llm.urltemplates import judge_urls
 from trailhead.llm.vectordedup import near_duplicate_vectors
 from trailhead.llm.vectorsearch import to_integers, top_inner_products
 from trailhead.llm.wordbpe import tokenizer_path
 from trailhead.session import fresh_dir
 
+ACCEPTED_QUALITY = 0.3
+URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block",
+             "net/fr/": "block"}
+
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     """One of the tables in ``sf_dir``."""
@@ -58,3 +64,32 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 def similar_document_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group all documents whose five-word shingles are at least 80 % alike."""
     return similar_documents(table(spark, sf_dir, "documents"), min_similarity=0.8)
+
+
+def held_out(doc_id: str) -> Column:
+    """One document in five is never learnt from."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
+def quality_classifier(spark: SparkSession, sf_dir: str) -> CompressionClassifier:
+    """A classifier learnt from the labelled documents that are not held out."""
+    labels = table(spark, sf_dir, "labels").select("doc_id", F.col("quality").alias("good"))
+    documents = table(spark, sf_dir, "documents").select("doc_id", "text")
+    return fit_classifier(documents.join(labels.filter(~held_out("doc_id")), "doc_id"))
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score the quality of all documents by compression."""
+    score = quality_classifier(spark, sf_dir).score(F.col("text"))
+    return (table(spark, sf_dir, "documents").select("doc_id", held_out("doc_id").alias("held_out"), score.alias("score"))
+            .withColumn("predicted", (F.col("score") >= ACCEPTED_QUALITY).cast("int")))
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Judge the URLs of all pages; a page is labelled through the document whose number ends its path."""
+    pages = table(spark, sf_dir, "pages").select(F.col("page_id").alias("url_id"), "url")
+    doc_id = F.regexp_extract("url", r"://[^?#]*/(\d{1,18})(?:\.\w+)?/?(?:[?#]|$)", 1)
+    labels = (pages.select("url_id", doc_id.alias("number"))
+              .join(table(spark, sf_dir, "labels").select(F.col("doc_id").cast("string").alias("number"),
+                                                          F.col("quality").alias("good")), "number"))
+    return judge_urls(pages, labels.select("url_id", "good"), URL_RULES).withColumnRenamed("url_id", "page_id")
