@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trailhead.llm.bytebpe import decode_documents, encode_documents
 from trailhead.llm.compression import CompressionClassifier, fit_classifier
+from trailhead.llm.linededup import drop_repeated_lines
 from trailhead.llm.links import finite
 from trailhead.llm.ngramjoin import similar_documents
 from trailhead.llm.packing import pack_documents
@@ -93,3 +94,8 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
               .join(table(spark, sf_dir, "labels").select(F.col("doc_id").cast("string").alias("number"),
                                                           F.col("quality").alias("good")), "number"))
     return judge_urls(pages, labels.select("url_id", "good"), URL_RULES).withColumnRenamed("url_id", "page_id")
+
+
+def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents without the lines that repeat earlier ones, exactly or nearly."""
+    return drop_repeated_lines(table(spark, sf_dir, "documents").select("doc_id", "text"), min_similarity=0.8)
