@@ -15,28 +15,18 @@ from trailhead.llm.links import broadcast_if_small
 from trailhead.operators.graphs import connected_components
 from trailhead.session import stored
 
-# At 80 % similarity a pair shares one of six bands of two values with probability 0.998.
-BANDS = 6
-ROWS = 2
+# At 80 % similarity a pair shares one of seven bands of three values with probability 0.993.
+BANDS = 7
+ROWS = 3
 # Shorter lines, such as headings or list marks, recur without being copies.
 MIN_CHARS = 20
-# A stretch without spaces this long is read in windows of characters instead of words.
-LONG_WORD = 40
-WINDOW = "(?=(.{8}))"
+# Twelve characters from the start of each word; a word of over 20 starts anew every 20.
+SHINGLE = "(?=(.{1,12}))[^ ]{1,20} *"
 
 
 def shingles(line: Column) -> Column:
-    """Hashes of a line's character shingles: from each word's start to four characters into the next.
-
-    Starting at words keeps their number in proportion to the words.  Lines of
-    very few or very long words are cut into all windows of eight characters.
-    """
-    words = F.split(line, " ")
-    n = F.size(words)
-    by_word = F.zip_with(F.slice(words, 1, n - 1), F.slice(words, 2, n - 1),
-                         lambda a, b: F.xxhash64(a, F.substring(b, 1, 4)))
-    by_window = F.transform(F.regexp_extract_all(line, F.lit(WINDOW), F.lit(1)), lambda s: F.xxhash64(s))
-    return F.when((n < 4) | F.exists(words, lambda w: F.length(w) > LONG_WORD), by_window).otherwise(by_word)
+    """A line's character shingles.  Starting at words keeps their number in proportion to the words."""
+    return F.regexp_extract_all(line, F.lit(SHINGLE), F.lit(1))
 
 
 def document_lines(documents: DataFrame) -> DataFrame:
@@ -65,7 +55,8 @@ def drop_repeated_lines(documents: DataFrame, min_similarity: float = 0.8) -> Da
     # One row per different line: its signature, and whether it occurs more than once.
     values = lines.select("line_key", F.xxhash64("doc", "pos").alias("place"),
                           F.explode(shingles(F.col("line"))).alias("shingle"))
-    lowest = [F.min(F.hash("shingle", F.lit(i))).alias(f"low_{i}") for i in range(BANDS * ROWS)]
+    lowest = [F.min(F.hash("value", F.lit(i))).alias(f"low_{i}") for i in range(BANDS * ROWS)]
+    values = values.select("line_key", "place", F.xxhash64("shingle").alias("value"))
     signed = values.groupBy("line_key").agg(F.min("place").alias("first"), F.max("place").alias("last"), *lowest)
     bands = [F.xxhash64(F.lit(b), *[f"low_{b * ROWS + r}" for r in range(ROWS)]) for b in range(BANDS)]
     signed = stored(signed.select("line_key", (F.col("first") < F.col("last")).alias("repeats"),
@@ -82,8 +73,9 @@ def drop_repeated_lines(documents: DataFrame, min_similarity: float = 0.8) -> Da
                     .select("doc_id", "doc", "pos", "line_key", F.when(F.col("near"), F.col("line")).alias("line")),
                     "line-places")
 
-    sets = stored(places.filter("line is not null").groupBy("line_key").agg(F.first("line").alias("line"))
-                  .select("line_key", F.array_distinct(shingles(F.col("line"))).alias("shingles")), "line-shingles")
+    near_lines = places.filter("line is not null").groupBy("line_key").agg(F.first("line").alias("line"))
+    hashed = F.transform(shingles(F.col("line")), lambda s: F.xxhash64(s))
+    sets = stored(near_lines.select("line_key", F.array_distinct(hashed).alias("shingles")), "line-shingles")
     groups = _similar_lines(buckets, sets, min_similarity)
     grouped = (places.drop("line").join(groups, "line_key", "left")
                .withColumn("group", F.coalesce("group", "line_key")))
