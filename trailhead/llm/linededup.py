@@ -1,9 +1,10 @@
 """Remove lines that repeat, exactly or nearly, anywhere in a set of documents.
 
 Only DataFrame functions are used.  A line's character shingles give it a
-MinHash signature; lines that agree in a band of it are candidates, candidates
-are compared by the exact Jaccard similarity of their shingles, and of each
-connected component of similar lines the first one stays.
+MinHash signature; lines that agree in a band of it share a bucket.  Each line
+is compared with the leaders of its buckets by the exact Jaccard similarity of
+their shingles, and of each connected component of similar lines the first one
+stays.
 """
 
 from __future__ import annotations
@@ -62,11 +63,10 @@ def drop_repeated_lines(documents: DataFrame, min_similarity: float = 0.8) -> Da
     signed = stored(signed.select("line_key", (F.col("first") < F.col("last")).alias("repeats"),
                                   F.array(*bands).alias("bands")), "line-signatures")
 
-    entries = signed.select("line_key", F.explode("bands").alias("band"))
-    shared = (entries.groupBy("band").agg(F.min("line_key").alias("low"), F.max("line_key").alias("high"))
-              .filter("low < high").select("band", "low"))
-    buckets = stored(entries.join(shared, "band"), "line-buckets")
-    near = buckets.select("line_key").distinct().withColumn("near", F.lit(True))
+    buckets = stored(_leaders(signed, [F.explode("bands").alias("band")])
+                     .unionByName(_leaders(signed, [F.explode(_doubled()).alias("band")])).distinct(), "line-buckets")
+    near = (buckets.select("line_key").unionByName(buckets.select(F.col("leader").alias("line_key"))).distinct()
+            .withColumn("near", F.lit(True)))
     wanted = stored(signed.filter("repeats").select("line_key").join(near, "line_key", "full")
                     .select("line_key", F.coalesce("near", F.lit(False)).alias("near")), "wanted-lines")
     places = stored(lines.join(broadcast_if_small(wanted), "line_key")
@@ -76,7 +76,9 @@ def drop_repeated_lines(documents: DataFrame, min_similarity: float = 0.8) -> Da
     near_lines = places.filter("line is not null").groupBy("line_key").agg(F.first("line").alias("line"))
     hashed = F.transform(shingles(F.col("line")), lambda s: F.xxhash64(s))
     sets = stored(near_lines.select("line_key", F.array_distinct(hashed).alias("shingles")), "line-shingles")
-    groups = _similar_lines(buckets, sets, min_similarity)
+    similar = _compared(buckets, sets, min_similarity)
+    groups = connected_components(similar, "line_key", "leader").select(
+        F.col("v").alias("line_key"), F.col("label").alias("group"))
     grouped = (places.drop("line").join(groups, "line_key", "left")
                .withColumn("group", F.coalesce("group", "line_key")))
     place = F.struct("doc_id", "doc", "pos")
@@ -85,9 +87,8 @@ def drop_repeated_lines(documents: DataFrame, min_similarity: float = 0.8) -> Da
                      .groupBy("doc").agg(F.collect_set("pos").alias("_gone")), "dropped-lines")
 
     split = F.split("text", "\n")
-    left = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), "_gone")
     text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(
-        F.array_join(F.transform(left, lambda i: F.get(split, i)), "\n"))
+        F.array_join(F.filter(split, lambda line, i: ~F.array_contains("_gone", i)), "\n"))
     names = [c for c in documents.columns if c not in ("n_lines", "n_dropped")]
     return (documents.select(*names, F.xxhash64("doc_id", "text").alias("_doc"))
             .join(broadcast_if_small(dropped.withColumnRenamed("doc", "_doc")), "_doc", "left")
@@ -96,32 +97,28 @@ def drop_repeated_lines(documents: DataFrame, min_similarity: float = 0.8) -> Da
                     F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone")).alias("n_dropped")))
 
 
-def _similar_lines(buckets: DataFrame, sets: DataFrame, min_similarity: float) -> DataFrame:
-    """line_key and group, the smallest line of its component, for every line with a similar one.
+def _doubled() -> Column:
+    """Keys of two neighbouring bands at once, which only lines of higher similarity share often."""
+    return F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)),
+                       lambda i: F.xxhash64(F.get("bands", i), F.get("bands", (i + 1) % BANDS)))
 
-    First each line is compared with the smallest of its buckets, which joins
-    up most copies.  Only buckets that still hold lines of several components
-    are then compared line by line, across components: what is connected
-    needs no further links, so large groups of copies never meet in pairs.
+
+def _leaders(signed: DataFrame, band: list[Column]) -> DataFrame:
+    """Each line with the smallest line of every bucket it shares: line_key and leader.
+
+    Comparing with the leaders alone keeps the work in proportion to the
+    lines, however many of them share a bucket.  Copies join up through them.
     """
-    first = _compared(buckets.select(F.col("line_key").alias("a"), F.col("low").alias("b")).filter("a != b").distinct(),
-                      sets, min_similarity)
-    groups = connected_components(first).select(F.col("v").alias("line_key"), F.col("label").alias("group"))
-    held = buckets.select("band", "line_key").join(groups, "line_key", "left").withColumn(
-        "group", F.coalesce("group", "line_key"))
-    mixed = held.groupBy("band").agg(F.min("group").alias("least"), F.max("group").alias("most")).filter("least < most")
-    held = stored(held.join(mixed.select("band"), "band"), "open-buckets")
-    other = held.select("band", F.col("line_key").alias("b"), F.col("group").alias("other_group"))
-    across = held.join(other, "band").filter("group < other_group").select(F.col("line_key").alias("a"), "b").distinct()
-    second = _compared(across, sets, min_similarity)
-    links = first.unionByName(second)
-    return connected_components(links).select(F.col("v").alias("line_key"), F.col("label").alias("group"))
+    entries = signed.select("line_key", *band)
+    shared = (entries.groupBy("band").agg(F.min("line_key").alias("leader"), F.max("line_key").alias("last"))
+              .filter("leader < last").select("band", "leader"))
+    return entries.join(shared, "band").filter("line_key != leader").select("line_key", "leader")
 
 
 def _compared(pairs: DataFrame, sets: DataFrame, min_similarity: float) -> DataFrame:
-    """The pairs (a, b) whose shingle sets are similar enough."""
-    left = sets.select(F.col("line_key").alias("a"), F.col("shingles").alias("of_a"))
-    right = sets.select(F.col("line_key").alias("b"), F.col("shingles").alias("of_b"))
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    alike = common / (F.size("of_a") + F.size("of_b") - common) >= min_similarity
-    return stored(pairs.join(left, "a").join(right, "b").filter(alike).select("a", "b"), "similar-lines")
+    """The pairs of a line and a leader whose shingle sets are similar enough."""
+    left = sets.select("line_key", F.col("shingles").alias("own"))
+    right = sets.select(F.col("line_key").alias("leader"), F.col("shingles").alias("other"))
+    common = F.size(F.array_intersect("own", "other"))
+    alike = common / (F.size("own") + F.size("other") - common) >= min_similarity
+    return pairs.join(left, "line_key").join(right, "leader").filter(alike).select("line_key", "leader")
