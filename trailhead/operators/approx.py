@@ -12,6 +12,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailhead.session import stored
+
 # log2 of the HLL sketch's register count: relative error about 0.8%, and
 # exact (list/set mode) for groups of a few hundred distinct values.
 HLL_LG_K = 14
@@ -58,12 +60,12 @@ def heavy_hitter_products(pageviews: DataFrame, min_share: float = 0.005) -> Dat
 
     One pass over the views: the per-product count is combined map-side, so
     the shuffle carries one partial count per product and task (bounded by
-    the catalog, not the traffic), and the total comes from a scalar
-    subquery over the same scan.  The counts are exact, which meets any
+    the catalog, not the traffic), and the total is the sum of the written
+    counts.  The counts are exact, which meets any
     error allowance.
     """
     views = pageviews.filter((F.col("page_template") == "prod_page") & F.col("product").isNotNull())
-    total = views.agg(F.count(F.lit(1))).scalar()
-    counts = views.groupBy("product").agg(F.count(F.lit(1)).alias("views"))
+    counts = stored(views.groupBy("product").agg(F.count(F.lit(1)).alias("views")), "product-views")
+    total = counts.agg(F.sum("views")).scalar()
     # Exact decimal threshold: a share right at the limit is not lost to rounding.
     return counts.filter(F.col("views") >= F.lit(Decimal(str(min_share))) * total)

@@ -48,7 +48,8 @@ def arm_summary(cohort: DataFrame, search_views: DataFrame, lines: DataFrame,
         F.coalesce("searchers", F.lit(0)).cast("bigint").alias("searchers"),
         F.coalesce("buyers", F.lit(0)).cast("bigint").alias("buyers"),
         F.coalesce(F.col("demand"), F.lit(0)).cast(MONEY_SUM).alias("demand"),
-        F.try_divide(F.col("buyers").cast("double"), F.col("visitors")).alias("conversion_rate"))
+        F.try_divide(F.coalesce(buyers["buyers"], F.lit(0)).cast("double"), F.col("visitors"))
+        .alias("conversion_rate"))
 
 
 def _arm(column: str, arm: str) -> Column:

@@ -8,6 +8,8 @@ ordered it.  The report that chains them is
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -151,7 +153,10 @@ def daily_price_mix(priced: DataFrame) -> DataFrame:
         F.sum("current_corp_price").alias("_sum"), F.count("current_corp_price").alias("_n"),
         *[F.max((F.col("price_type") == tier).cast("int")).alias(name)
           for name, tier in _TIER_COLUMNS])
-    mean = (F.sum("_sum") / F.sum("_n")).cast("decimal(16,6)")
+    # Millionths of the mean, rounded half up once, in whole numbers.
+    cents, n = (F.sum("_sum") * 100).cast("bigint"), F.sum("_n")
+    millionths = F.floor((cents * 20_000 + n).cast("decimal(38,0)") / (2 * n)).cast("decimal(22,0)")
+    mean = (millionths * F.lit(Decimal("0.000001"))).cast("decimal(16,6)")
     return (per_sku.groupBy(*day).agg(
         F.min("_min").cast("decimal(12,2)").alias("min_sku_price"),
         F.max("_max").cast("decimal(12,2)").alias("max_sku_price"),
@@ -177,12 +182,9 @@ def viewing_sessions(pageviews: DataFrame, win: DateWindow) -> DataFrame:
 
 def fiscal_periods(df: DataFrame, calendar: DataFrame, key: str = "session_pageview_date_key",
                    columns: tuple[str, ...] = ("fiscal_week", "fiscal_month")) -> DataFrame:
-    """Add fiscal periods by date key; days missing from the calendar drop.
-
-    The calendar has one row per day of a fixed span, so it is broadcast.
-    """
+    """Add fiscal periods by date key; days missing from the calendar drop."""
     cal = calendar.select(F.col("date_key").alias(key), *columns)
-    return df.join(F.broadcast(cal), key)
+    return df.join(cal, key)
 
 
 REPORT_COLUMNS = ("fiscal_week", "fiscal_month", "search_type", "search_term", "product",

@@ -174,15 +174,15 @@ def course_market_labels(spark: SparkSession, root: str) -> DataFrame:
     return rv.market_labels(Tables(spark, root).course_session)
 
 
-def approved_reviews(spark: SparkSession, root: str) -> DataFrame:
-    """Approved current reviews of known course sessions."""
+def approved_reviews(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """Approved current reviews of known course sessions, refreshed ``as_of`` (default today)."""
     t = Tables(spark, root)
-    return rv.approved_reviews(rv.current_reviews(t.sku_review), t.course_session)
+    return rv.approved_reviews(rv.current_reviews(t.sku_review), t.course_session, as_of)
 
 
-def review_dashboard(spark: SparkSession, root: str) -> DataFrame:
-    """One wide row per approved current review."""
-    return reports.review_dashboard(Tables(spark, root))
+def review_dashboard(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """One wide row per approved current review, refreshed ``as_of`` (default today)."""
+    return reports.review_dashboard(Tables(spark, root), as_of)
 
 
 def course_rating_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Loads and publications: quarantine, dedupe, upsert, restatement, full refresh.
 
-Every writer is safe to rerun: partitioned outputs are replaced partition by
-partition (dynamic partition overwrite), whole outputs are overwritten, and
-the review table is merged into a new committed snapshot.
+Every writer is safe to rerun: each delivery of hits or page views has
+partitions of its own, which a rerun replaces and other deliveries leave
+alone; whole outputs are overwritten, and the review table is merged into a
+new committed snapshot.
 """
 
 from __future__ import annotations
@@ -20,21 +21,33 @@ from trailhead.sources.schemas import SESSION_PAGEVIEW, SKU_REVIEW
 from trailhead.sources.storage import child_dirs, exists
 
 
+MASK = (1 << 64) - 1
+
+
 def overwrite_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
     """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions it has."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
 
 
+def delivery_name(rows: DataFrame) -> str:
+    """A name for a delivery by its content, the same however often it arrives."""
+    value = F.xxhash64(*rows.columns)
+    n, mixed, least, most = rows.agg(F.count(F.lit(1)), F.bit_xor(value), F.min(value), F.max(value)).first()
+    return f"d{n}_{(mixed or 0) & MASK:x}_{(least or 0) & MASK:x}_{(most or 0) & MASK:x}"
+
+
 def ingest_hits(hits: DataFrame, out: str) -> tuple[str, str]:
     """Split raw hits into valid hits (partitioned by ``date_key``) and quarantined ones.
 
     Valid rows get the parsed ``visitor_key``; quarantined rows are the input
-    rows unchanged with a ``reason``.  Returns the two output paths.
+    rows unchanged with a ``reason``.  Hits that arrive late for a loaded day
+    join those already there.  Returns the two output paths.
     """
+    delivery = F.lit(delivery_name(hits))
     valid_path, rejected_path = f"{out}/valid", f"{out}/quarantine"
-    overwrite_partitions(valid_hits(hits), valid_path, "date_key")
-    rejected_hits(hits).write.mode("overwrite").parquet(rejected_path)
+    overwrite_partitions(valid_hits(hits).withColumn("delivery", delivery), valid_path, "date_key", "delivery")
+    overwrite_partitions(rejected_hits(hits).withColumn("delivery", delivery), rejected_path, "delivery")
     return valid_path, rejected_path
 
 
@@ -47,19 +60,22 @@ def load_pageviews(pageviews: DataFrame, out: str) -> tuple[str, str]:
     """Load page views once each, partitioned by view date key.
 
     Rows missing the session key or visit page number are quarantined; the
-    rest are deduplicated as whole rows.  Rerunning (also after a stop) over
+    rest are deduplicated as whole rows, and rows that an earlier delivery
+    brought too are left out on reading.  Rerunning (also after a stop) over
     the same input rewrites the same partitions with the same rows.
     """
+    delivery = F.lit(delivery_name(pageviews))
     keyed = F.col("session_key").isNotNull() & F.col("clickstream_visit_page_num").isNotNull()
     table, quarantine = f"{out}/pageviews", f"{out}/quarantine"
-    overwrite_partitions(pageviews.filter(keyed).distinct(), table, "session_pageview_date_key")
-    (pageviews.filter(~keyed).withColumn("reason", F.lit("missing session or page number key"))
-     .write.mode("overwrite").parquet(quarantine))
+    overwrite_partitions(pageviews.filter(keyed).distinct().withColumn("delivery", delivery), table,
+                         "session_pageview_date_key", "delivery")
+    rejected = pageviews.filter(~keyed).withColumn("reason", F.lit("missing session or page number key"))
+    overwrite_partitions(rejected.withColumn("delivery", delivery), quarantine, "delivery")
     return table, quarantine
 
 
 def read_pageviews(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(SESSION_PAGEVIEW).parquet(path).select(*SESSION_PAGEVIEW.fieldNames())
+    return spark.read.schema(SESSION_PAGEVIEW).parquet(path).select(*SESSION_PAGEVIEW.fieldNames()).distinct()
 
 
 SNAPSHOT_PREFIX = "snapshot="

@@ -30,12 +30,11 @@ from trailhead.sources.schemas import SCHEMAS
 
 def read_stream(spark: SparkSession, source: str, table: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``table`` (``<table>*.parquet``) arriving in ``source``."""
-    reader = (spark.readStream.schema(SCHEMAS[table])
-              .option("pathGlobFilter", f"{table}*.parquet"))
+    """Stream ``table`` from ``source``: Parquet files, or folders of them, named ``<table>*.parquet``."""
+    reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source)
+    return reader.parquet(f"{source}/{table}*.parquet")
 
 
 def _snapshot_writer(path: str) -> Callable[[DataFrame, int], None]:
