@@ -39,9 +39,9 @@ def test_arm_without_buyers_converts_nobody(spark):
     cohort = spark.createDataFrame([(1, "StockBadgeTest", dt.datetime(2025, 2, 10), dt.datetime(2025, 2, 10))],
                                    "visitor_key long, experience string, first_test_date_time timestamp, x timestamp")
     searches = spark.createDataFrame([], "visitor_key long, experience string")
-    rows = experiment_stats.arm_summary(cohort.withColumn("experience", cohort.experience), searches,
+    rows = experiment_stats.arm_summary(cohort, searches,
                                         frame(spark, "digital_demand", []), EXPERIMENT_WINDOW).collect()
-    assert all(r.buyers == 0 and r.conversion_rate == 0 for r in rows)
+    assert [(r.visitors, r.buyers, r.conversion_rate) for r in rows] == [(1, 0, 0.0)]
 
 
 def test_mean_price_is_rounded_once(spark):
