@@ -19,6 +19,8 @@ from trailhead.session import stored
 # At 80 % similarity a pair shares one of seven bands of three values with probability 0.993.
 BANDS = 7
 ROWS = 3
+# Flipping some bits of a hash changes which of a set is lowest.
+FLIPS = (0, 0x5555555555555555, ~0x5555555555555555)
 # Shorter lines, such as headings or list marks, recur without being copies.
 MIN_CHARS = 20
 # Twelve characters from the start of each word; a word of over 20 starts anew every 20.
@@ -56,8 +58,10 @@ def drop_repeated_lines(documents: DataFrame, min_similarity: float = 0.8) -> Da
     # One row per different line: its signature, and whether it occurs more than once.
     values = lines.select("line_key", F.xxhash64("doc", "pos").alias("place"),
                           F.explode(shingles(F.col("line"))).alias("shingle"))
-    lowest = [F.min(F.hash("value", F.lit(i))).alias(f"low_{i}") for i in range(BANDS * ROWS)]
-    values = values.select("line_key", "place", F.xxhash64("shingle").alias("value"))
+    lowest = [F.min(_band_value(i // ROWS).bitwiseXOR(F.lit(FLIPS[i % ROWS]))).alias(f"low_{i}")
+              for i in range(BANDS * ROWS)]
+    values = values.select("line_key", "place", F.xxhash64("shingle").alias("value_0"))
+    values = values.withColumn("value_1", F.xxhash64("value_0"))
     signed = values.groupBy("line_key").agg(F.min("place").alias("first"), F.max("place").alias("last"), *lowest)
     bands = [F.xxhash64(F.lit(b), *[f"low_{b * ROWS + r}" for r in range(ROWS)]) for b in range(BANDS)]
     signed = stored(signed.select("line_key", (F.col("first") < F.col("last")).alias("repeats"),
@@ -97,6 +101,15 @@ def drop_repeated_lines(documents: DataFrame, min_similarity: float = 0.8) -> Da
                     F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone")).alias("n_dropped")))
 
 
+def _band_value(band: int) -> Column:
+    """A shingle's hash for one band: its own stretch of the leading bits of two 64-bit hashes.
+
+    Bands need values of their own to miss a pair independently; those within
+    a band may hang together, which only makes similar lines agree more often.
+    """
+    return F.shiftleft(f"value_{band // 4}", 12 * (band % 4))
+
+
 def _doubled() -> Column:
     """Keys of two neighbouring bands at once, which only lines of higher similarity share often."""
     return F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)),
