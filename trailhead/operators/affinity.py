@@ -109,7 +109,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, spark: SparkSession, damping: f
     step joins the normalised edge list with the ranks and sums by
     destination; the ranks are checkpointed every step, so the plan stays one
     step deep.  Every ``check_every`` steps the L1 change of the last step
-    decides convergence.
+    decides convergence; without it after ``max_iter`` steps the job fails
+    rather than return unfinished ranks.
     """
     n = nodes.count()
     out_w = edges.groupBy("src").agg(F.sum("w").alias("_wout"))
@@ -133,8 +134,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, spark: SparkSession, damping: f
             change = (ranks.join(previous.withColumnRenamed("rank", "_old"), "node")
                       .agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0])
             if change is None or change < tol:
-                break
-    return ranks
+                return ranks
+    raise RuntimeError(f"PageRank still changes by more than {tol} after {max_iter} steps")
 
 
 def navigation_pagerank(pageviews: DataFrame, spark: SparkSession, **kw) -> DataFrame:

@@ -89,33 +89,36 @@ def bounce_rate_daily(sessions: DataFrame, pageviews: DataFrame) -> DataFrame:
 
 
 def _views(pageviews: DataFrame) -> DataFrame:
-    """Distinct (session, visit page, template) views, hash-partitioned by session.
-
-    Partitioning by session once serves both the de-duplication and the
-    per-session windows that follow, so the page views are shuffled once.
-    """
-    return (pageviews.select("session_key", "clickstream_visit_page_num", "page_template")
-            .repartition("session_key").distinct())
+    """Distinct (session, visit page, template) views."""
+    return pageviews.select("session_key", "clickstream_visit_page_num", "page_template").distinct()
 
 
 def page_exit_rate(pageviews: DataFrame) -> DataFrame:
-    """How often each page template is the last view of its visit."""
-    last = F.max("clickstream_visit_page_num").over(Window.partitionBy("session_key"))
-    v = _views(pageviews).withColumn("_exit",
-                                     (F.col("clickstream_visit_page_num") == last).cast("bigint"))
-    return (v.groupBy("page_template")
-            .agg(F.count(F.lit(1)).alias("views"), F.sum("_exit").alias("exits"))
+    """How often each page template is the last view of its visit.
+
+    Views are summed up per session and template before the last one is
+    looked for, so the longest visit is a handful of rows there.
+    """
+    v = _views(pageviews).groupBy("session_key", "page_template").agg(
+        F.count(F.lit(1)).alias("_views"), F.max("clickstream_visit_page_num").alias("_last"))
+    last = F.max("_last").over(Window.partitionBy("session_key"))
+    return (v.withColumn("_exit", (F.col("_last") == last).cast("bigint"))
+            .groupBy("page_template")
+            .agg(F.sum("_views").alias("views"), F.sum("_exit").alias("exits"))
             .withColumn("exit_rate", F.try_divide(F.col("exits").cast("double"), F.col("views"))))
 
 
 def page_transition_counts(pageviews: DataFrame) -> DataFrame:
-    """Moves from view n to view n + 1 of a visit, per pair of page templates."""
-    w = Window.partitionBy("session_key").orderBy("clickstream_visit_page_num")
-    v = (_views(pageviews)
-         .withColumn("_next_num", F.lead("clickstream_visit_page_num").over(w))
-         .withColumn("to_template", F.lead("page_template").over(w))
-         .filter(F.col("_next_num") == F.col("clickstream_visit_page_num") + 1))
-    counts = (v.groupBy(F.col("page_template").alias("from_template"), "to_template")
+    """Moves from view n to view n + 1 of a visit, per pair of page templates.
+
+    Views meet by session and page number, which spreads one endless visit
+    over many tasks.
+    """
+    v = _views(pageviews)
+    following = v.select("session_key", F.col("page_template").alias("to_template"),
+                         (F.col("clickstream_visit_page_num") - 1).alias("clickstream_visit_page_num"))
+    counts = (v.join(following, ["session_key", "clickstream_visit_page_num"])
+              .groupBy(F.col("page_template").alias("from_template"), "to_template")
               .agg(F.count(F.lit(1)).alias("transitions")))
     leaving = F.sum("transitions").over(Window.partitionBy("from_template"))
     return counts.withColumn("share", F.col("transitions") / leaving)
@@ -245,8 +248,8 @@ def top_search_terms_weekly(searches: DataFrame, calendar: DataFrame, top: int =
             .select("fiscal_year", "fiscal_week", "rank", "search_term", "sessions"))
 
 
-def slot_click_through(slots: DataFrame, pageviews: DataFrame, max_slot: int = 30) -> DataFrame:
-    """Share of slot impressions followed by a view of that slot's product page.
+def slot_impressions(slots: DataFrame, pageviews: DataFrame, max_slot: int = 30) -> DataFrame:
+    """Distinct slot impressions per term, with ``_clicked`` set where a click followed.
 
     An impression is clicked when the next view of the same visit is the
     product page of the product in the slot; an equi-join on (session, next
@@ -259,13 +262,106 @@ def slot_click_through(slots: DataFrame, pageviews: DataFrame, max_slot: int = 3
            .select("session_key",
                    (F.col("clickstream_visit_page_num") - 1).alias("clickstream_visit_page_num"),
                    "product").distinct().withColumn("_clicked", F.lit(1)))
-    j = imp.join(nxt, ["session_key", "clickstream_visit_page_num", "product"], "left")
-    return (j.groupBy("search_term", "search_slot_number")
+    return imp.join(nxt, ["session_key", "clickstream_visit_page_num", "product"], "left")
+
+
+def slot_click_through(slots: DataFrame, pageviews: DataFrame, max_slot: int = 30) -> DataFrame:
+    """Share of slot impressions followed by a view of that slot's product page."""
+    return (slot_impressions(slots, pageviews, max_slot).groupBy("search_term", "search_slot_number")
             .agg(F.count(F.lit(1)).alias("impressions"),
                  F.count("_clicked").alias("clicks"))
             .withColumn("ctr", F.col("clicks") / F.col("impressions")))
 
 
+def product_slot_appeal(slots: DataFrame, pageviews: DataFrame, max_slot: int = 30) -> DataFrame:
+    """Clicks of each product per term against the clicks its slots alone would bring.
+
+    Every impression is expected to bring its slot's overall click rate.  An
+    index above 1 marks a product that draws more than its places explain.
+    """
+    named = slots.filter(F.col("product") != "").withColumn("search_term", normalized_term("search_term"))
+    counts = (slot_impressions(named, pageviews, max_slot).groupBy("search_term", "product", "search_slot_number")
+              .agg(F.count(F.lit(1)).alias("_n"), F.count("_clicked").alias("_clicks")))
+    rates = counts.groupBy("search_slot_number").agg((F.sum("_clicks") / F.sum("_n")).alias("_rate"))
+    return (counts.join(rates, "search_slot_number").groupBy("search_term", "product")
+            .agg(F.sum("_n").alias("impressions"), F.sum("_clicks").alias("clicks"),
+                 (F.sum(F.col("search_slot_number") * F.col("_n")) / F.sum("_n")).alias("mean_slot"),
+                 F.sum(F.col("_n") * F.col("_rate")).alias("expected_clicks"))
+            .withColumn("click_index", F.try_divide(F.col("clicks").cast("double"), "expected_clicks")))
+
+
+def weekly_visitor_retention(sessions: DataFrame) -> DataFrame:
+    """How many visitors first seen in a week visit again in each later one.
+
+    Weeks start on Sunday; bots do not count.  A visitor is one row per active
+    week before the first week is looked up, and what follows works on counts
+    per pair of weeks.
+    """
+    day = F.col("session_start_date")
+    visits = (sessions.filter(not_bot() & F.col("visitor_key").isNotNull() & day.isNotNull())
+              .select("visitor_key", F.date_sub(day, F.dayofweek(day) - 1).alias("_week")).distinct())
+    first = F.min("_week").over(Window.partitionBy("visitor_key"))
+    counts = (visits.withColumn("cohort_week", first).groupBy("cohort_week", "_week")
+              .agg(F.count(F.lit(1)).alias("active_visitors"))
+              .withColumn("weeks_since", (F.datediff("_week", "cohort_week") / 7).cast("int")))
+    last = F.max("_week").over(Window.partitionBy(F.lit(0)))
+    grid = (counts.withColumn("_last", last).filter("weeks_since = 0")
+            .select("cohort_week", F.col("active_visitors").alias("cohort_visitors"), F.explode(F.sequence(
+                F.lit(0), (F.datediff("_last", "cohort_week") / 7).cast("int"))).alias("weeks_since")))
+    return (grid.join(counts.drop("_week"), ["cohort_week", "weeks_since"], "left")
+            .select("cohort_week", "weeks_since", "cohort_visitors",
+                    F.coalesce("active_visitors", F.lit(0)).alias("active_visitors"))
+            .withColumn("retention", F.col("active_visitors") / F.col("cohort_visitors")))
+
+
+def session_facts(sessions: DataFrame, pageviews: DataFrame, searches: DataFrame, clicks: DataFrame,
+                  lines: DataFrame) -> DataFrame:
+    """One row per visit: its pages, searches, products, carts, orders and demand.
+
+    Every source is summed up by session before it joins, so a long visit is
+    one row in each join.  Of visits delivered in several versions the
+    smallest row counts.
+    """
+    stored = ["visitor_key", "session_start_date_key", "session_start_datetime", "device_type", "session_bot_flag"]
+    visits = (sessions.groupBy("session_key").agg(F.min(F.struct(*stored)).alias("_s"))
+              .select("session_key", "_s.*"))
+    number = "clickstream_visit_page_num"
+    pages = (pageviews.filter(F.col(number).isNotNull()).groupBy("session_key", number)
+             .agg(F.min("page_name").alias("page_name")).groupBy("session_key")
+             .agg(F.count(F.lit(1)).alias("pages"), F.min_by("page_name", number).alias("entry_page_name"),
+                  F.max_by("page_name", number).alias("exit_page_name")))
+    searched = searches.groupBy("session_key").agg(F.count_distinct(number).alias("searches"))
+    viewed = (pageviews.filter(F.col("page_template") == PRODUCT_TEMPLATE)
+              .groupBy("session_key").agg(F.count_distinct("product").alias("products_viewed")))
+    carted = (clicks.filter(F.col("session_link_click_name").startswith(CART_CLICK_PREFIX)).distinct()
+              .groupBy("session_key").agg(F.count(F.lit(1)).alias("cart_clicks")))
+    amount = F.col("enterprise_demand_net_amt") * F.col("customer_demand_line_qty")
+    ordered = (lines.distinct().groupBy("session_key", "order_id").agg(F.sum(amount).alias("_demand"))
+               .groupBy("session_key").agg(F.count("order_id").alias("orders"), F.sum("_demand").alias("demand")))
+    facts = visits
+    for part in (pages, searched, viewed, carted, ordered):
+        facts = facts.join(part, "session_key", "left")
+
+    def count(name: str) -> Column:
+        return F.coalesce(name, F.lit(0)).alias(name)
+
+    return facts.select("session_key", *stored, count("pages"), "entry_page_name", "exit_page_name",
+                        count("searches"), count("products_viewed"), count("cart_clicks"), count("orders"),
+                        F.coalesce("demand", F.lit(0)).cast("decimal(38,2)").alias("demand"))
+
+
+def rows_of_unknown_sessions(sessions: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows whose session the session table lacks: source_table, session_key and the row as JSON."""
+    known = sessions.select("session_key").distinct()
+    found = None
+    for name, table in tables.items():
+        rows = (table.distinct().join(known, "session_key", "left_anti")
+                .select(F.lit(name).alias("source_table"), "session_key",
+                        F.to_json(F.struct(*table.columns)).alias("row")))
+        found = rows if found is None else found.unionByName(rows)
+    return found
+
+
 def search_term_conversion(searches: DataFrame, pageviews: DataFrame, lines: DataFrame,
                            win: DateWindow) -> DataFrame:
     """Per search day and normalised term: how many searching sessions went on to a

@@ -16,7 +16,6 @@ from trailhead.functions.dates import DateWindow
 from trailhead.functions.keys import visitor_key_from_id
 from trailhead.functions.text import (CART_CLICK_PATTERN, drop_first_char, is_search_page,
                                       page_name_term, strip_semicolons)
-from trailhead.session import cut_lineage
 
 # Experiment tags: the common prefix and the two arms.  Other tags with the
 # prefix (unknown variants) map to a null arm.
@@ -338,50 +337,40 @@ def last_touch_search(searches: DataFrame, outcomes: DataFrame, sessions: DataFr
 
     Listing is tested per entry: each search's product list is split into
     entries, so matching is an equi-join on (visitor, page, product) with a
-    time condition.  A substring test on the whole list would have to pair
-    every search of a page with every view from it, quadratic for a visitor
-    who reloads one page many times; for ids of one width (six digits here)
-    both tests agree.
+    time condition.  Only a search's key, visitor, page and time go along with
+    its entries and through the ranking; everything else comes back by the
+    key, and searches without a match are never ranked.
     """
     s = searches.select(
         "visitor_key", "experience", "first_test_date_time", "device_type",
         "navigation_category_type", "session_key", "session_start_date_key",
         F.col("session_pageview_datetime").alias("search_datetime"), "search_page_num",
         "page_name", "page_name_key", "prod_list").distinct()
-    # The searches are read twice below (matching and the final left join);
-    # checkpointing them to the shared folder computes the cohort search
-    # views once and cuts the lineage.
-    s = cut_lineage(s)
+    # A hash skips nulls, so the flags tell (null, x) from (x, null).
+    s = s.withColumn("_search", F.xxhash64(*SEARCH_COLUMNS, *[F.isnull(c) for c in SEARCH_COLUMNS]))
     o = outcomes.select(
         F.col("visitor_key").alias("_ov"), F.col("previous_page_name_key").alias("_opk"),
         F.col("last_view_datetime").alias("_ots"), "pdp_product", "pdp_exit_flag",
         "atc_product", "ordered_product", "demand", "cogs")
-    listed = s.select(*[F.col(c).alias(f"_s_{c}") for c in SEARCH_COLUMNS],
+    listed = s.select("_search", F.col("visitor_key").alias("_visitor"), F.col("page_name_key").alias("_page"),
+                      F.col("search_datetime").alias("_searched"), "experience", "device_type",
                       F.explode(F.array_distinct(F.split("prod_list", ","))).alias("_entry"))
-    matched = (listed.join(o, (F.col("_s_visitor_key") == F.col("_ov"))
-                           & (F.col("_s_page_name_key") == F.col("_opk"))
-                           & (F.col("_entry") == F.col("pdp_product"))
-                           & (F.col("_ots") > F.col("_s_search_datetime")))
-               .drop("_entry", "_ov", "_opk"))
-    same_search = None
-    for c in SEARCH_COLUMNS:
-        eq = F.col(c).eqNullSafe(F.col(f"_s_{c}"))
-        same_search = eq if same_search is None else same_search & eq
+    rank = Window.partitionBy("_visitor", "experience", "device_type", "pdp_product").orderBy(
+        F.col("_searched").desc(), F.col("_search"), F.col("_ots").desc(),
+        F.col("pdp_exit_flag").desc_nulls_last(), F.col("ordered_product").desc_nulls_last(),
+        F.col("demand").desc_nulls_last(), F.col("cogs").desc_nulls_last(),
+        F.col("atc_product").desc_nulls_last())
+    ranked = (listed.join(o, (F.col("_visitor") == F.col("_ov")) & (F.col("_page") == F.col("_opk"))
+                          & (F.col("_entry") == F.col("pdp_product"))
+                          & (F.col("_ots") > F.col("_searched")))
+              .withColumn("_rank", F.row_number().over(rank))
+              .select(F.col("_visitor").alias("visitor_key"), "_search", "_rank", "pdp_product",
+                      "pdp_exit_flag", "atc_product", "ordered_product", "demand", "cogs"))
     exits = exit_pages(sessions, win).withColumn("search_exit_flag", F.lit(1))
-    joined = (s.join(matched, same_search, "left")
-              .join(exits, ["session_key", "page_name_key"], "left")
-              .withColumn("search_exit_flag", F.coalesce("search_exit_flag", F.lit(0))))
-    rank = Window.partitionBy("visitor_key", "experience", "device_type", "pdp_product").orderBy(
-        F.col("search_datetime").desc(), F.col("session_key").desc(),
-        F.col("page_name_key").desc(), F.col("search_page_num").desc_nulls_last(),
-        F.col("navigation_category_type").desc_nulls_last(), F.col("prod_list").desc_nulls_last(),
-        F.col("_ots").desc(), F.col("pdp_exit_flag").desc_nulls_last(),
-        F.col("ordered_product").desc_nulls_last(), F.col("demand").desc_nulls_last(),
-        F.col("cogs").desc_nulls_last(), F.col("atc_product").desc_nulls_last())
-    # Unmatched searches (no product) are kept whatever their rank; one
-    # window pass ranks the matched ones.
-    return (joined.withColumn("_rank", F.row_number().over(rank))
-            .filter(F.col("pdp_product").isNull() | (F.col("_rank") == 1))
+    return (s.join(ranked, ["visitor_key", "_search"], "left")
+            .filter(F.col("_rank").isNull() | (F.col("_rank") == 1))
+            .join(exits, ["session_key", "page_name_key"], "left")
+            .withColumn("search_exit_flag", F.coalesce("search_exit_flag", F.lit(0)))
             .select(*CREDIT_COLUMNS).distinct())
 
 
@@ -452,3 +441,29 @@ def funnel_by_arm(funnel: DataFrame) -> DataFrame:
                                                   F.col("products_viewed")))
             .withColumn("order_rate", F.try_divide(F.col("products_ordered").cast("double"),
                                                    F.col("products_viewed"))))
+
+
+def top_rows_shift(search_views: DataFrame, top: int = 6) -> DataFrame:
+    """How often each product stands in the top two rows of a result page, by arm.
+
+    A result page is a URL and term viewed in both arms.  Each view adds one
+    row without a product, so one aggregation counts the views and the
+    products shown.
+    """
+    views = (search_views.filter(F.col("experience").isNotNull() & F.col("prod_list").isNotNull())
+             .select("session_key", "clickstream_visit_page_num", "page_url", "search_term", "experience",
+                     "prod_list").distinct())
+    shown = F.array_distinct(F.filter(F.slice(F.split("prod_list", ","), 1, top), lambda p: p != ""))
+    page = ["page_url", "search_term"]
+    arms = {"control": F.col("experience") == "CONTROL", "test": F.col("experience") == "TEST"}
+    counts = (views.select(*page, "experience", F.explode(
+                  F.concat(F.array(F.lit(None).cast("string")), shown)).alias("product"))
+              .groupBy(*page, "product").agg(*[F.count_if(arm).alias(f"_{name}") for name, arm in arms.items()]))
+    whole = Window.partitionBy(*page)
+    for name in arms:
+        counts = counts.withColumn(f"{name}_views", F.max(F.when(F.col("product").isNull(), F.col(f"_{name}"))).over(whole))
+    return (counts.filter("product is not null and control_views > 0 and test_views > 0")
+            .select(*page, "product", "control_views", "test_views",
+                    (F.col("_control") / F.col("control_views")).alias("control_share"),
+                    (F.col("_test") / F.col("test_views")).alias("test_share"))
+            .withColumn("share_diff", F.col("test_share") - F.col("control_share")))

@@ -204,13 +204,15 @@ def slot_performance(slots: DataFrame, mix: DataFrame, views: DataFrame, convert
     seen by ten sessions that day give 30); they are not attributed to the
     search.  Products with no price that day drop.
     """
-    shown = fiscal_periods(slots.filter(F.col("search_slot_number") <= max_slot), calendar)
-    day = ["session_pageview_date", "session_pageview_date_key", "product"]
-    shown = shown.join(mix.withColumn("avg_sku_price",
-                                      F.col("avg_sku_price").cast("decimal(18,6)")), day)
-    shown = shown.join(views, ["product", "session_pageview_date_key"], "left")
-    shown = shown.join(converts.withColumnRenamed("order_date_key", "session_pageview_date_key"),
-                       ["product", "session_pageview_date_key"], "left")
+    # Everything known of a product's day comes together first, so the far
+    # more numerous impressions are joined, and shuffled, once.
+    product_days = (
+        mix.withColumn("avg_sku_price", F.col("avg_sku_price").cast("decimal(18,6)"))
+        .join(views, ["product", "session_pageview_date_key"], "left")
+        .join(converts.withColumnRenamed("order_date_key", "session_pageview_date_key"),
+              ["product", "session_pageview_date_key"], "left"))
+    shown = (fiscal_periods(slots.filter(F.col("search_slot_number") <= max_slot), calendar)
+             .join(product_days, ["product", "session_pageview_date_key", "session_pageview_date"]))
     keys = REPORT_COLUMNS[:17]
     return (shown.groupBy(*keys)
             .agg(F.count_distinct("session_key").alias("searches"),
@@ -218,3 +220,27 @@ def slot_performance(slots: DataFrame, mix: DataFrame, views: DataFrame, convert
                  F.sum(F.coalesce("sessions_convert", F.lit(0))).cast("bigint")
                  .alias("sessions_convert"))
             .select(*REPORT_COLUMNS))
+
+
+def slot_price_mix_weekly(slots: DataFrame, priced: DataFrame, calendar: DataFrame,
+                          max_slot: int = MAX_SLOT) -> DataFrame:
+    """Per fiscal week and result row, the share of priced impressions of each price type.
+
+    An impression is one slot of one result view, however often the view was
+    delivered.  A product whose SKUs have several price types counts in each
+    of them, once in the row's total.  Impressions are joined to one row per
+    product and day and summed up before types are told apart.
+    """
+    day = ["session_pageview_date", "session_pageview_date_key", "product"]
+    types = priced.groupBy(*day).agg(F.sort_array(F.collect_set("price_type")).alias("types"))
+    shown = (slots.filter(F.col("search_slot_number") <= max_slot)
+             .select("session_key", "clickstream_visit_page_num", "search_slot_number", "row_id", *day).distinct())
+    week = ["fiscal_year", "fiscal_week", "row_id"]
+    counts = (fiscal_periods(shown.join(types, day), calendar, columns=("fiscal_year", "fiscal_week"))
+              .groupBy(*week, "types").agg(F.count(F.lit(1)).alias("_n")))
+    totals = counts.groupBy(*week).agg(F.sum("_n").alias("row_impressions"))
+    return (counts.select(*week, "_n", F.explode("types").alias("price_type"))
+            .groupBy(*week, "price_type").agg(F.sum("_n").alias("impressions"))
+            .join(totals, week)
+            .select(*week, "price_type", "impressions", "row_impressions",
+                    (F.col("impressions") / F.col("row_impressions")).alias("share")))

@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailhead.functions.dates import EXPERIMENT_WINDOW, TRAFFIC_WINDOW
+from trailhead.functions.dates import EXPERIMENT_WINDOW, TRAFFIC_WINDOW, DateWindow
 from trailhead.functions.pricing import price_type
 from trailhead.operators import affinity as af
 from trailhead.operators import approx as ap
@@ -21,12 +21,13 @@ from trailhead.operators import clickstream as cs
 from trailhead.operators import experiment as ex
 from trailhead.operators import experiment_stats as es
 from trailhead.operators import learning as ml
+from trailhead.operators import markdowns as md
 from trailhead.operators import merchandising as mx
 from trailhead.operators import pricebook as pb
 from trailhead.operators import reviewtext as rt
 from trailhead.operators import reviews as rv
 from trailhead.plans import reports
-from trailhead.session import job_dir
+from trailhead.session import cut_lineage, job_dir
 from trailhead.sources import ingest
 from trailhead.sources.tables import Tables
 from trailhead.streaming import jobs as streams
@@ -99,6 +100,11 @@ def experiment_funnel_by_arm(spark: SparkSession, root: str) -> DataFrame:
     return ex.funnel_by_arm(reports.experiment_funnel_report(Tables(spark, root)))
 
 
+def experiment_top_rows_shift(spark: SparkSession, root: str) -> DataFrame:
+    """Products the experiment moved into or out of the top two rows of each result page."""
+    return ex.top_rows_shift(reports.cohort_search_views(Tables(spark, root)))
+
+
 # ------------------------------------------------------------ merchandising
 
 def first_search_per_session(spark: SparkSession, root: str) -> DataFrame:
@@ -301,8 +307,54 @@ def slot_click_through(spark: SparkSession, root: str) -> DataFrame:
                                  t.session_pageview)
 
 
+def product_slot_appeal(spark: SparkSession, root: str) -> DataFrame:
+    """Products that draw more or fewer clicks than their search slots explain."""
+    t = Tables(spark, root)
+    return cs.product_slot_appeal(reports.front_page_slots(t, max_slot=mx.MAX_SLOT), t.session_pageview)
+
+
+def search_slot_price_mix_weekly(spark: SparkSession, root: str) -> DataFrame:
+    """Share of impressions by price type per fiscal week and result row."""
+    t = Tables(spark, root)
+    slots = cut_lineage(reports.front_page_slots(t, max_slot=mx.MAX_SLOT))
+    return mx.slot_price_mix_weekly(slots, mx.effective_prices(slots, t.sku_price), t.fiscal_calendar)
+
+
+def weekly_visitor_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Returning visitors per week of first visit and later week."""
+    return cs.weekly_visitor_retention(Tables(spark, root).clickstream_session)
+
+
+def session_fact_load(spark: SparkSession, root: str) -> DataFrame:
+    """One row per visit, fully refreshed into the table ``session_fact``.
+
+    Rows of visits that the session table lacks go to ``session_fact_unknown``.
+    """
+    t = Tables(spark, root)
+    out = job_dir(spark, "session_fact_load", root)
+    parts = {"session_pageview": t.session_pageview, "session_search": t.session_search,
+             "session_link_click": t.session_link_click, "digital_demand": t.digital_demand}
+    ingest.publish_table(cs.rows_of_unknown_sessions(t.clickstream_session, parts), "session_fact_unknown",
+                         f"{out}/unknown")
+    return ingest.publish_table(cs.session_facts(t.clickstream_session, *parts.values()), "session_fact",
+                                f"{out}/table")
+
+
 # ---------------------------------------------------------------- price book
 
+def markdown_demand_response(spark: SparkSession, root: str) -> DataFrame:
+    """Visits, units and demand two weeks before and after every price cut."""
+    t = Tables(spark, root)
+    return md.markdown_response(t.sku_price, t.session_pageview, t.digital_demand, TRAFFIC_WINDOW)
+
+
+def abandoned_cart_price_drops(spark: SparkSession, root: str, as_of: dt.date = TRAFFIC_WINDOW.end) -> DataFrame:
+    """Carted products that were not bought and cost less on ``as_of``."""
+    t = Tables(spark, root)
+    return md.abandoned_cart_price_drops(t.session_link_click, t.clickstream_session, t.digital_demand, t.sku_price,
+                                         DateWindow(TRAFFIC_WINDOW.start, as_of))
+
+
 def sku_daily_price_asof(spark: SparkSession, root: str) -> DataFrame:
     """Price in force at each day's end per SKU and status over the traffic span."""
     return pb.daily_price_asof(Tables(spark, root).sku_price, TRAFFIC_WINDOW)
