@@ -56,21 +56,22 @@ def drop_repeated_lines(documents: DataFrame, min_similarity: float = 0.8) -> Da
     """
     lines = document_lines(documents)
     # One row per different line: its signature, and whether it occurs more than once.
-    values = lines.select("line_key", F.xxhash64("doc", "pos").alias("place"),
-                          F.explode(shingles(F.col("line"))).alias("shingle"))
+    values = lines.select("line_key", F.posexplode(shingles(F.col("line"))).alias("at", "shingle"))
     lowest = [F.min(_band_value(i // ROWS).bitwiseXOR(F.lit(FLIPS[i % ROWS]))).alias(f"low_{i}")
               for i in range(BANDS * ROWS)]
-    values = values.select("line_key", "place", F.xxhash64("shingle").alias("value_0"))
+    values = values.select("line_key", "at", F.xxhash64("shingle").alias("value_0"))
     values = values.withColumn("value_1", F.xxhash64("value_0"))
-    signed = values.groupBy("line_key").agg(F.min("place").alias("first"), F.max("place").alias("last"), *lowest)
+    signed = values.groupBy("line_key").agg(F.count_if(F.col("at") == 0).alias("occurrences"), *lowest)
     bands = [F.xxhash64(F.lit(b), *[f"low_{b * ROWS + r}" for r in range(ROWS)]) for b in range(BANDS)]
-    signed = stored(signed.select("line_key", (F.col("first") < F.col("last")).alias("repeats"),
+    signed = stored(signed.select("line_key", (F.col("occurrences") > 1).alias("repeats"),
                                   F.array(*bands).alias("bands")), "line-signatures")
 
-    buckets = stored(_leaders(signed, [F.explode("bands").alias("band")])
-                     .unionByName(_leaders(signed, [F.explode(_doubled()).alias("band")])).distinct(), "line-buckets")
-    near = (buckets.select("line_key").unionByName(buckets.select(F.col("leader").alias("line_key"))).distinct()
-            .withColumn("near", F.lit(True)))
+    buckets = stored(_leaders(signed.select("line_key", F.explode("bands").alias("band"))), "line-buckets")
+    near = stored(buckets.select("line_key").unionByName(buckets.select(F.col("leader").alias("line_key"))).distinct()
+                  .withColumn("near", F.lit(True)), "near-lines")
+    # Lines that share two bands share one, so only those of a bucket can meet here.
+    closer = _leaders(signed.join(near, "line_key").select("line_key", F.explode(_doubled()).alias("band")))
+    pairs = buckets.unionByName(closer).distinct()
     wanted = stored(signed.filter("repeats").select("line_key").join(near, "line_key", "full")
                     .select("line_key", F.coalesce("near", F.lit(False)).alias("near")), "wanted-lines")
     places = stored(lines.join(broadcast_if_small(wanted), "line_key")
@@ -80,7 +81,7 @@ def drop_repeated_lines(documents: DataFrame, min_similarity: float = 0.8) -> Da
     near_lines = places.filter("line is not null").groupBy("line_key").agg(F.first("line").alias("line"))
     hashed = F.transform(shingles(F.col("line")), lambda s: F.xxhash64(s))
     sets = stored(near_lines.select("line_key", F.array_distinct(hashed).alias("shingles")), "line-shingles")
-    similar = _compared(buckets, sets, min_similarity)
+    similar = _compared(pairs, sets, min_similarity)
     groups = connected_components(similar, "line_key", "leader").select(
         F.col("v").alias("line_key"), F.col("label").alias("group"))
     grouped = (places.drop("line").join(groups, "line_key", "left")
@@ -116,22 +117,24 @@ def _doubled() -> Column:
                        lambda i: F.xxhash64(F.get("bands", i), F.get("bands", (i + 1) % BANDS)))
 
 
-def _leaders(signed: DataFrame, band: list[Column]) -> DataFrame:
-    """Each line with the smallest line of every bucket it shares: line_key and leader.
+def _leaders(entries: DataFrame) -> DataFrame:
+    """Each line with the smallest line of every bucket (``band``) it shares: line_key and leader.
 
     Comparing with the leaders alone keeps the work in proportion to the
     lines, however many of them share a bucket.  Copies join up through them.
     """
-    entries = signed.select("line_key", *band)
     shared = (entries.groupBy("band").agg(F.min("line_key").alias("leader"), F.max("line_key").alias("last"))
               .filter("leader < last").select("band", "leader"))
-    return entries.join(shared, "band").filter("line_key != leader").select("line_key", "leader")
+    # One row per shared bucket is small enough to look up, which spares sorting all entries.
+    return (entries.join(shared.hint("shuffle_hash"), "band").filter("line_key != leader")
+            .select("line_key", "leader").distinct())
 
 
 def _compared(pairs: DataFrame, sets: DataFrame, min_similarity: float) -> DataFrame:
     """The pairs of a line and a leader whose shingle sets are similar enough."""
     left = sets.select("line_key", F.col("shingles").alias("own"))
     right = sets.select(F.col("line_key").alias("leader"), F.col("shingles").alias("other"))
-    common = F.size(F.array_intersect("own", "other"))
-    alike = common / (F.size("own") + F.size("other") - common) >= min_similarity
+    total = F.size("own") + F.size("other")
+    # The array of one number lets the costly intersection be taken once per pair.
+    alike = F.exists(F.array(F.size(F.array_intersect("own", "other"))), lambda n: n / (total - n) >= min_similarity)
     return pairs.join(left, "line_key").join(right, "leader").filter(alike).select("line_key", "leader")
