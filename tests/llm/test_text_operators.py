@@ -139,6 +139,15 @@ def test_repeated_lines_stay_once(spark):
         10: ("yes\nyes", 0), 11: ("last words of the document eleven", 2)}
 
 
+def test_repeated_lines_without_spaces(spark):
+    # Made-up text: characters in arbitrary order, without meaning.
+    line = "".join(chr(0x4E00 + 37 * i) for i in range(39))
+    other = line[:13] + "".join(chr(0x7E00 + i) for i in range(7)) + line[20:]
+    rows = [(1, line), (2, other), (3, "\u4e01" + line)]
+    kept = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in kept.collect()} == {1: line, 2: other, 3: ""}
+
+
 def test_classifier_tells_held_out_junk(spark):
     random = np.random.default_rng(1)
     words = ["river", "mountain", "walk", "early", "light", "stone", "quiet", "path", "under", "the", "and", "of"]

@@ -23,12 +23,16 @@ ROWS = 3
 FLIPS = (0, 0x5555555555555555, ~0x5555555555555555)
 # Shorter lines, such as headings or list marks, recur without being copies.
 MIN_CHARS = 20
-# Twelve characters from the start of each word; a word of over 20 starts anew every 20.
-SHINGLE = "(?=(.{1,12}))[^ ]{1,20} *"
+# Twelve characters from the start of each word, and from every character of a word with over twelve left.
+SHINGLE = "(?s)(?=(.{1,12}))(?:[^ ]{1,12}+(?![^ ]) *|.)"
 
 
 def shingles(line: Column) -> Column:
-    """A line's character shingles.  Starting at words keeps their number in proportion to the words."""
+    """A line's character shingles, which cover all of it.
+
+    Starting at words keeps their number in proportion to the words.  Text
+    without spaces, such as Chinese or a long URL, is read window by window.
+    """
     return F.regexp_extract_all(line, F.lit(SHINGLE), F.lit(1))
 
 
