@@ -148,6 +148,13 @@ def test_repeated_lines_without_spaces(spark):
     assert {r.doc_id: r.text for r in kept.collect()} == {1: line, 2: other, 3: ""}
 
 
+def test_short_lines_are_judged_on_request(spark):
+    rows = spark.createDataFrame([(1, "short line\n\nno"), (2, "short line\n\nno")], "doc_id long, text string")
+    assert [r.n_dropped for r in drop_repeated_lines(rows).collect()] == [0, 0]
+    kept = drop_repeated_lines(rows, min_chars=5)
+    assert {r.doc_id: r.text for r in kept.collect()} == {1: "short line\n\nno", 2: "\nno"}
+
+
 def test_classifier_tells_held_out_junk(spark):
     random = np.random.default_rng(1)
     words = ["river", "mountain", "walk", "early", "light", "stone", "quiet", "path", "under", "the", "and", "of"]

@@ -36,18 +36,18 @@ def shingles(line: Column) -> Column:
     return F.regexp_extract_all(line, F.lit(SHINGLE), F.lit(1))
 
 
-def document_lines(documents: DataFrame) -> DataFrame:
-    """The lines long enough to judge: doc_id, doc (a hash of id and text), pos, line and line_key.
+def document_lines(documents: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+    """The lines of at least ``min_chars`` characters: doc_id, doc (a hash of id and text), pos, line and line_key.
 
     Case and spaces around a line make no difference.
     """
     lines = documents.select(F.col("doc_id"), F.xxhash64("doc_id", "text").alias("doc"),
                              F.posexplode(F.split("text", "\n")).alias("pos", "line"))
-    return (lines.withColumn("line", F.lower(F.trim("line"))).filter(F.length("line") >= MIN_CHARS)
+    return (lines.withColumn("line", F.lower(F.trim("line"))).filter(F.length("line") >= min_chars)
             .withColumn("line_key", F.xxhash64("line")))
 
 
-def drop_repeated_lines(documents: DataFrame, min_similarity: float = 0.8) -> DataFrame:
+def drop_repeated_lines(documents: DataFrame, min_similarity: float = 0.8, min_chars: int = MIN_CHARS) -> DataFrame:
     """Keep the first of all lines that are copies of each other or at least ``min_similarity`` alike.
 
     Reads doc_id and text and returns all columns of ``documents`` with the
@@ -55,10 +55,12 @@ def drop_repeated_lines(documents: DataFrame, min_similarity: float = 0.8) -> Da
     replace columns of these names.  The first line is that of the smallest
     doc_id, a null one before all, then the earliest in its text.  Similarity
     passes on: a line goes if a chain of similar ones leads to an earlier
-    line.  A null text stays null, and rows equal in doc_id and text count as
+    line.  Lines of fewer than ``min_chars`` characters without the spaces
+    around them always stay, and so do empty ones; where 20 characters are a
+    full sentence, as in Chinese, a lower limit fits.  A null text stays null, and rows equal in doc_id and text count as
     one document and come back alike.
     """
-    lines = document_lines(documents)
+    lines = document_lines(documents, min_chars)
     # One row per different line: its signature, and whether it occurs more than once.
     values = lines.select("line_key", F.posexplode(shingles(F.col("line"))).alias("at", "shingle"))
     lowest = [F.min(_band_value(i // ROWS).bitwiseXOR(F.lit(FLIPS[i % ROWS]))).alias(f"low_{i}")
