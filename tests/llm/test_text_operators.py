@@ -148,6 +148,16 @@ def test_repeated_lines_without_spaces(spark):
     assert {r.doc_id: r.text for r in kept.collect()} == {1: line, 2: other, 3: ""}
 
 
+def test_near_copies_go_from_crowded_buckets(spark):
+    random = np.random.default_rng(3)
+    # Made-up lines: a passage that all share, and words of their own.
+    passage = " ".join(f"passage{i}" for i in range(24))
+    lines = [f"{passage} " + " ".join(f"own{n}x{i}" for i in random.permutation(12)) for n in range(150)]
+    rows = [*enumerate(lines), *((1000 + i, f"{line} again") for i, line in enumerate(lines))]
+    kept = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id for r in kept.collect() if r.text} == set(range(150))
+
+
 def test_short_lines_are_judged_on_request(spark):
     rows = spark.createDataFrame([(1, "short line\n\nno"), (2, "short line\n\nno")], "doc_id long, text string")
     assert [r.n_dropped for r in drop_repeated_lines(rows).collect()] == [0, 0]

@@ -3,8 +3,9 @@
 Only DataFrame functions are used.  A line's character shingles give it a
 MinHash signature; lines that agree in a band of it share a bucket.  Each line
 is compared with the leaders of its buckets by the exact Jaccard similarity of
-their shingles, and of each connected component of similar lines the first one
-stays.
+their shingles.  Lines of one leader that this leaves apart are then compared
+with each other, unless their rarest shingles rule out that they are similar.
+Of each connected component of similar lines the first one stays.
 """
 
 from __future__ import annotations
@@ -21,6 +22,10 @@ BANDS = 7
 ROWS = 3
 # Flipping some bits of a hash changes which of a set is lowest.
 FLIPS = (0, 0x5555555555555555, ~0x5555555555555555)
+# A shingle of more lines than this counts as common.
+COMMON = 8
+# Lines with one rare shingle are compared in blocks of about this many.
+BLOCK_LINES = 512
 # Shorter lines, such as headings or list marks, recur without being copies.
 MIN_CHARS = 20
 # Twelve characters from the start of each word, and from every character of a word with over twelve left.
@@ -88,10 +93,15 @@ def drop_repeated_lines(documents: DataFrame, min_similarity: float = 0.8, min_c
     hashed = F.transform(shingles(F.col("line")), lambda s: F.xxhash64(s))
     sets = stored(near_lines.select("line_key", F.array_distinct(hashed).alias("shingles")), "line-shingles")
     similar = _compared(pairs, sets, min_similarity)
-    groups = connected_components(similar, "line_key", "leader").select(
-        F.col("v").alias("line_key"), F.col("label").alias("group"))
+    groups = stored(connected_components(similar, "line_key", "leader").select(
+        F.col("v").alias("line_key"), F.col("label").alias("group")), "line-groups")
+    across = _compared(_across_groups(buckets, groups, sets, min_similarity), sets, min_similarity)
+    joined = stored(connected_components(across, "group", "other_group").select(
+        F.col("v").alias("group"), F.col("label").alias("joined_group")), "joined-groups")
     grouped = (places.drop("line").join(groups, "line_key", "left")
-               .withColumn("group", F.coalesce("group", "line_key")))
+               .withColumn("group", F.coalesce("group", "line_key"))
+               .join(broadcast_if_small(joined), "group", "left")
+               .withColumn("group", F.coalesce("joined_group", "group")).drop("joined_group"))
     place = F.struct("doc_id", "doc", "pos")
     firsts = grouped.groupBy("group").agg(F.min(place).alias("first"))
     dropped = stored(grouped.join(firsts, "group").filter(~place.eqNullSafe(F.col("first")))
@@ -126,8 +136,8 @@ def _doubled() -> Column:
 def _leaders(entries: DataFrame) -> DataFrame:
     """Each line with the smallest line of every bucket (``band``) it shares: line_key and leader.
 
-    Comparing with the leaders alone keeps the work in proportion to the
-    lines, however many of them share a bucket.  Copies join up through them.
+    Comparing with the leaders takes work in proportion to the lines, however
+    many of them share a bucket, and joins up most copies.
     """
     shared = (entries.groupBy("band").agg(F.min("line_key").alias("leader"), F.max("line_key").alias("last"))
               .filter("leader < last").select("band", "leader"))
@@ -137,10 +147,54 @@ def _leaders(entries: DataFrame) -> DataFrame:
 
 
 def _compared(pairs: DataFrame, sets: DataFrame, min_similarity: float) -> DataFrame:
-    """The pairs of a line and a leader whose shingle sets are similar enough."""
+    """The ``pairs`` of line_key and leader, any other line, whose shingle sets are similar enough."""
     left = sets.select("line_key", F.col("shingles").alias("own"))
     right = sets.select(F.col("line_key").alias("leader"), F.col("shingles").alias("other"))
     total = F.size("own") + F.size("other")
     # The array of one number lets the costly intersection be taken once per pair.
     alike = F.exists(F.array(F.size(F.array_intersect("own", "other"))), lambda n: n / (total - n) >= min_similarity)
-    return pairs.join(left, "line_key").join(right, "leader").filter(alike).select("line_key", "leader")
+    return pairs.join(left, "line_key").join(right, "leader").filter(alike).select(*pairs.columns)
+
+
+def _across_groups(buckets: DataFrame, groups: DataFrame, sets: DataFrame, min_similarity: float) -> DataFrame:
+    """Pairs of lines that share a leader with lines of other groups and may be similar across groups.
+
+    In any fixed order of all shingles, the first one that two similar sets
+    share stands near the front of both, since few are in one set only: at
+    most a share 1 - s of the larger set and (1 - s) / (1 + s) of the smaller.
+    With the rarest first, few others meet there, and no similar pair is missed.
+    Returns line_key, leader (the other line), group and other_group.
+    """
+    held = buckets.join(groups, "line_key", "left").withColumn("group", F.coalesce("group", "line_key"))
+    mixed = held.groupBy("leader").agg(F.min("group").alias("least"), F.max("group").alias("most")).filter("least < most")
+    apart = held.join(mixed.hint("shuffle_hash"), "leader").select("line_key", "group").distinct()
+    each = stored(apart.join(sets, "line_key")
+                  .select("line_key", "group", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")),
+                  "shingles-apart")
+    # The others count as equally rare, which leaves few to look up.
+    common = stored(each.groupBy("shingle").agg(F.count(F.lit(1)).alias("seen")).filter(F.col("seen") > COMMON),
+                    "common-shingles")
+    rank = F.struct(F.coalesce("seen", F.lit(0)).alias("seen"), "shingle")
+    ranked = (each.join(broadcast_if_small(common), "shingle", "left").groupBy("line_key", "group", "size")
+              .agg(F.sort_array(F.collect_list(rank)).alias("ranked")))
+
+    # The small additions keep rounding from losing a pair.
+    def front(share: float) -> Column:
+        return F.floor(F.col("size") * share + 1e-6).cast("int") + 1
+
+    fronts = stored(ranked.select("line_key", "group", "size", front((1 - min_similarity) / (1 + min_similarity)).alias("short"),
+                                  F.posexplode(F.slice("ranked", F.lit(1), front(1 - min_similarity))).alias("at", "entry"))
+                    .select("line_key", "group", "size", (F.col("at") < F.col("short")).alias("short"), "entry.shingle"),
+                    "line-fronts")
+    shared = stored(fronts.groupBy("shingle").agg(F.min("group").alias("least"), F.max("group").alias("most"),
+                                                  F.ceil(F.count(F.lit(1)) / BLOCK_LINES).cast("int").alias("blocks"))
+                    .filter("least < most").select("shingle", "blocks"), "shared-shingles")
+    fronts = fronts.join(broadcast_if_small(shared), "shingle")
+    smaller = fronts.filter("short").select("shingle", "line_key", "group", "size",
+                                            F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    larger = fronts.select("shingle", F.col("line_key").alias("leader"), F.col("group").alias("other_group"),
+                           F.col("size").alias("other_size"), F.pmod(F.xxhash64("line_key"), "blocks").cast("int").alias("block"))
+    fits = ((F.col("group") != F.col("other_group")) & (F.struct("size", "line_key") < F.struct("other_size", "leader"))
+            & (F.col("size") + 1e-6 >= F.col("other_size") * min_similarity))
+    return (smaller.join(larger, ["shingle", "block"]).filter(fits)
+            .select("line_key", "leader", "group", "other_group").distinct())
