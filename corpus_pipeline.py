@@ -33,9 +33,12 @@ def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document of the smallest doc_id of each group of similar ones; repeated rows stay once."""
-    others = similar_documents(docs).filter(~F.col("class_id").eqNullSafe(F.col("doc_id"))).select("doc_id").distinct()
-    same = docs["doc_id"].eqNullSafe(others["doc_id"])
+    """The document of the smallest doc_id of each group of similar ones; repeated rows stay once.
+
+    Texts under a null or repeated doc_id are judged one by one.
+    """
+    others = similar_documents(docs).filter(~F.col("is_first")).select("doc_id", "text_hash").distinct()
+    same = docs["doc_id"].eqNullSafe(others["doc_id"]) & (F.xxhash64(docs["text"]) == others["text_hash"])
     return docs.join(others, same, "left_anti").dropDuplicates(["doc_id", "text"])
 
 

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from corpus_pipeline import one_of_each_group
 from trailhead.llm.bytebpe import SPLIT_PATTERN, decode_documents, encode_documents, rank_encoding
 from trailhead.llm.compression import fit_classifier
 from trailhead.llm.linededup import drop_repeated_lines
@@ -126,6 +127,14 @@ def test_similar_documents_match_brute_force(spark):
     assert prefix_length(0.8) == 6 and prefix_length(0.99) == 8
 
 
+def test_texts_without_own_id_go_one_by_one(spark):
+    copied, unique, other, twice = (" ".join(f"{name}{i}" for i in range(40)) for name in ("copied", "unique", "other", "twice"))
+    rows = [(1, copied), (None, copied), (None, unique), (7, copied), (7, other), (None, twice), (None, f"{twice} more"), (8, "")]
+    kept = one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert {(r.doc_id, r.text) for r in kept if "twice" not in r.text} == {(1, copied), (None, unique), (7, other), (8, "")}
+    assert len(kept) == 5
+
+
 def test_repeated_lines_stay_once(spark):
     line = ("a line of several words which, with small changes here or there, can be found again in many of the "
             "documents that people share among them")

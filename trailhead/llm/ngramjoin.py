@@ -29,7 +29,7 @@ RECALL = 0.99
 BLOCK_SHINGLES = 2_000_000
 COLUMNS = 4096
 
-SIGNED = pa.schema([("doc_id", pa.int64()), ("text_key", pa.int64()), ("n_shingles", pa.int64()),
+SIGNED = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("text_key", pa.int64()), ("n_shingles", pa.int64()),
                     ("prefixes", pa.list_(pa.int64()))])
 SETS = pa.schema([("text_key", pa.int64()), ("shingles", pa.list_(pa.int64()))])
 
@@ -53,7 +53,9 @@ def similar_documents(documents: DataFrame, min_similarity: float = 0.8) -> Data
 
     Reads doc_id and text; returns a row per document: doc_id, class_id, the
     smallest doc_id it reaches by links, and n_links, how many other documents
-    it is linked with directly.  Copies, texts of equal sets, are grouped
+    it is linked with directly.  text_hash (``xxhash64``) tells rows of one
+    doc_id apart, and is_first marks the document of the smallest doc_id, then
+    text_hash, among all it reaches, null ids last.  Copies, texts of equal sets, are grouped
     before anything is compared and counted in the links.  A text without
     words links with nothing and is its own class, and a null doc_id gets a
     null class unless linked to others.  Repeated rows count once for links.
@@ -64,26 +66,28 @@ def similar_documents(documents: DataFrame, min_similarity: float = 0.8) -> Data
     """
     length = prefix_length(min_similarity)
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"))
+    place = F.struct(F.col("doc_id").isNull().alias("unnumbered"), "doc_id", "text_hash")
 
     def sign(batches_in: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def signed():
             for batch in batches_in:
-                for doc_id, text in zip(batch.column(0), texts(batch.column(1))):
+                for doc_id, text, text_hash in zip(batch.column(0), texts(batch.column(1)), batch.column(2).to_pylist()):
                     shingles = shingle_set(text)
                     if len(shingles):
                         lowest = min_hashes(shingles, TREES * length).reshape(TREES, length)
                         steps = mixed(lowest + np.arange(1, length + 1, dtype=np.uint64))
                         prefixes = mixed(np.bitwise_xor.reduce(steps, 1) + np.arange(TREES, dtype=np.uint64))
-                        yield (doc_id.as_py(), text_key(shingles), len(shingles), prefixes.view(np.int64)), 8 * TREES
+                        yield (doc_id.as_py(), text_hash, text_key(shingles), len(shingles), prefixes.view(np.int64)), 8 * TREES
                     else:
-                        yield (doc_id.as_py(), None, 0, []), 0
+                        yield (doc_id.as_py(), text_hash, None, 0, []), 0
         return batches(signed(), SIGNED)
 
-    signed = stored(rows.mapInArrow(sign, "doc_id long, text_key long, n_shingles long, prefixes array<long>"), "signed")
+    signed = stored(rows.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
+        sign, "doc_id long, text_hash long, text_key long, n_shingles long, prefixes array<long>"), "signed")
     unique = stored(
         signed.filter("text_key is not null").groupBy("text_key", "doc_id")
-        .agg(F.first("prefixes").alias("prefixes"), F.first("n_shingles").alias("n_shingles"))
-        .groupBy("text_key").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"),
+        .agg(F.first("prefixes").alias("prefixes"), F.first("n_shingles").alias("n_shingles"), F.min("text_hash").alias("text_hash"))
+        .groupBy("text_key").agg(F.min("doc_id").alias("first_id"), F.min(place).alias("first_place"), F.count(F.lit(1)).alias("copies"),
                                  F.first("prefixes").alias("prefixes"), F.first("n_shingles").alias("n_shingles")),
         "unique-texts")
 
@@ -92,7 +96,7 @@ def similar_documents(documents: DataFrame, min_similarity: float = 0.8) -> Data
               .filter("low < high").select("prefix", "low"))
     candidates = connected_components(nodes.join(shared, "prefix"), "text_key", "low").select(
         F.col("v").alias("text_key"), F.col("label").alias("candidates"))
-    members = stored(unique.drop("prefixes").join(candidates, "text_key"), "candidates")
+    members = stored(unique.drop("prefixes", "first_place").join(candidates, "text_key"), "candidates")
 
     def collect(batches_in: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def sets():
@@ -124,14 +128,15 @@ def similar_documents(documents: DataFrame, min_similarity: float = 0.8) -> Data
 
     found = dealt.groupBy("candidates", "block_a", "block_b").applyInArrow(compare, "id long, n_links long, low long")
     links = linked_groups(found)
-    classes = (unique.select(F.col("text_key").alias("id"), "first_id", "copies").join(links, "id", "left")
-               .select(F.col("id").alias("text_key"), "first_id", F.coalesce("component_id", "id").alias("component_id"),
+    classes = (unique.select(F.col("text_key").alias("id"), "first_id", "first_place", "copies").join(links, "id", "left")
+               .select(F.col("id").alias("text_key"), "first_id", "first_place", F.coalesce("component_id", "id").alias("component_id"),
                        (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
-    smallest = classes.groupBy("component_id").agg(F.min("first_id").alias("class_id"))
-    return (signed.select("doc_id", "text_key")
-            .join(stored(classes.join(smallest, "component_id"), "classes"), "text_key", "left")
+    smallest = classes.groupBy("component_id").agg(F.min("first_id").alias("class_id"), F.min("first_place").alias("first"))
+    return (signed.select("doc_id", "text_hash", "text_key")
+            .join(stored(classes.drop("first_place").join(smallest, "component_id"), "classes"), "text_key", "left")
             .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
-                    F.coalesce("n_links", F.lit(0)).alias("n_links")))
+                    F.coalesce("n_links", F.lit(0)).alias("n_links"), "text_hash",
+                    (F.col("first").isNull() | place.eqNullSafe(F.col("first"))).alias("is_first")))
 
 
 def jaccard(sets: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

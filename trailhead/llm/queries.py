@@ -64,7 +64,7 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def similar_document_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group all documents whose five-word shingles are at least 80 % alike."""
-    return similar_documents(table(spark, sf_dir, "documents"), min_similarity=0.8)
+    return similar_documents(table(spark, sf_dir, "documents"), min_similarity=0.8).select("doc_id", "class_id", "n_links")
 
 
 def held_out(doc_id: str) -> Column:
