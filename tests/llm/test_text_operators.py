@@ -206,6 +206,13 @@ def test_urls_follow_rules_then_templates(spark):
     assert (found[202].rule, found[202].verdict, found[203].rule) == ("site.net/es/", "allow", None)
 
 
+def test_url_templates_reach_the_last_segment(spark):
+    urls = [(i, f"https://example.com/a/b/c/d/{'spam' if i < 60 else 'news'}/{i}") for i in range(120)]
+    labels = spark.createDataFrame([(i, int(i >= 60)) for i, _ in urls], "url_id long, good int")
+    found = judge_urls(spark.createDataFrame(urls, "url_id long, url string"), labels, {}).collect()
+    assert {(r.url_id < 60, r.verdict) for r in found} == {(True, "block"), (False, "allow")}
+
+
 def test_preferences_share_their_prompt(spark):
     schema = "pair_id long, turn long, role string, text string, part int"
     # Made-up conversations.

@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from trailhead.session import stored
 
-# Deeper segments are summed up in the template as one final wildcard.
-DEPTH = 4
 MIN_SHARE = 0.02
 MIN_URLS = 5
 PRIOR = 10.0
@@ -50,9 +48,8 @@ def longest_rule(host: Column, path: Column, rules: dict[str, str]) -> tuple[Col
 
 
 def path_shape(path: Column) -> Column:
-    """The first ``DEPTH`` segments with runs of digits as ``*``, and ``**`` for any deeper ones."""
-    segments = F.filter(F.split(F.regexp_replace(path, r"\d+", "*"), "/"), lambda s: s != "")
-    return F.when(F.size(segments) > DEPTH, F.concat(F.slice(segments, 1, DEPTH), F.array(F.lit("**")))).otherwise(segments)
+    """The path's segments with runs of digits as ``*``."""
+    return F.filter(F.split(F.regexp_replace(path, r"\d+", "*"), "/"), lambda s: s != "")
 
 
 def path_templates(urls: DataFrame, labels: DataFrame) -> DataFrame:
@@ -60,21 +57,22 @@ def path_templates(urls: DataFrame, labels: DataFrame) -> DataFrame:
 
     ``urls`` has url_id, host and shape; ``labels`` has url_id and good (1 or
     0) for some of them.  URLs are counted by host and shape before anything
-    else; the tree is built from those counts, level by level.
+    else; the tree is built from those counts, level by level down to the
+    last segment of the longest path.
     """
     labelled = labels.groupBy("url_id").agg(F.avg("good").alias("good"))
     shapes = stored(
         urls.join(labelled, "url_id", "left").groupBy("host", "shape")
         .agg(F.count(F.lit(1)).alias("n"), F.count("good").alias("labelled"), F.coalesce(F.sum("good"), F.lit(0.0)).alias("good")),
         "path-shapes")
-    totals = shapes.agg(F.sum("good"), F.sum("labelled")).first()
+    totals = shapes.agg(F.sum("good"), F.sum("labelled"), F.max(F.size("shape"))).first()
     overall = ((totals[0] or 0) + 1) / ((totals[1] or 0) + 2)
     hosts = shapes.groupBy("host").agg(
         F.sum("n").alias("host_n"),
         ((F.sum("good") + PRIOR * overall) / (F.sum("labelled") + PRIOR)).alias("host_purity"))
 
     tree = shapes.join(hosts, "host").withColumn("template", F.array().cast("array<string>"))
-    for level in range(1, DEPTH + 2):
+    for level in range(1, (totals[2] or 0) + 1):
         tree = stored(_generalised(tree, level), "path-tree")
     templates = tree.groupBy("host", "template").agg(
         ((F.sum("good") + PRIOR * F.first("host_purity")) / (F.sum("labelled") + PRIOR)).alias("purity"))
