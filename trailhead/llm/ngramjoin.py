@@ -1,11 +1,9 @@
-"""Join documents on the Jaccard similarity of their word n-grams by an LSH forest.
-
-Each tree of the forest orders texts by a sequence of MinHash values, a path
-in a prefix trie.  Two texts of similarity s share a path's first p steps in
-one of t trees with probability 1 - (1 - s ** p) ** t.  Matched prefixes start
-at full depth and are shortened until that reaches the target recall at the
-lowest similarity wanted.  Texts below one node of any tree are candidates;
-whole groups of candidates are then compared exactly.
+"""Join documents on the Jaccard similarity of their word n-grams by MinHash bands.
+
+Two texts of similarity s agree in all p values of one of t bands with
+probability 1 - (1 - s ** p) ** t.  One p serves all texts: the largest that
+reaches the target recall at the lowest similarity wanted.  Texts that agree
+in a band are candidates; whole groups of candidates are then compared exactly.
 """
 
 from __future__ import annotations
