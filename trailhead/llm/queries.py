@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailhead.llm.bestfit import pack_best_fit
 from trailhead.llm.bytebpe import decode_documents, encode_documents
 from trailhead.llm.compression import CompressionClassifier, fit_classifier
 from trailhead.llm.linededup import drop_repeated_lines
@@ -50,6 +51,12 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
                          "sequence_id", "offset")
 
 
+def best_fit_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pack all documents into as few sequences of at most 2048 tokens as possible, cutting only longer ones."""
+    pieces = pack_best_fit(table(spark, sf_dir, "documents"), tokenizer_path("word_bpe_49k.json"), end_id=0)
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
 def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Link all embeddings of a label with a cosine of at least 0.93 and keep one of each component."""
     return near_duplicate_vectors(table(spark, sf_dir, "embeddings"), min_cosine=0.93)
