@@ -18,8 +18,12 @@ from trailhead.llm.arrow import batches, texts
 # How a text falls apart before its pieces are merged into tokens.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 PART_CHARS = 1 << 16
+# What the pattern takes for white space.
+SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # No match of the pattern reaches over the start of a run of white space.
-SAFE_CUT = re.compile(r"(?<=\S)(?=\s)")
+SAFE_CUT = re.compile(f"(?<=[^{SPACE}])(?=[{SPACE}])")
+# The pattern's own engine gives up on runs of about a million.
+LONG_SPACE = re.compile(f"[{SPACE}]{{{PART_CHARS},}}")
 
 ENCODED = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.binary())])
 DECODED = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.string()), ("content", pa.binary())])
@@ -46,8 +50,18 @@ def parts(text: str, part_chars: int = PART_CHARS) -> Iterator[str]:
 
 
 def encode_text(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
-    """The ids of a whole text, as if encoded in one go."""
-    found = [encoding.encode_to_numpy(part, disallowed_special=()) for part in parts(text)]
+    """The ids of a whole text, as if encoded in one go.
+
+    A very long run of white space is one match of the pattern, up to the
+    last character before more text, and is merged without searching for it.
+    """
+    found, start = [], 0
+    for run in LONG_SPACE.finditer(text) if len(text) > PART_CHARS else ():
+        end = run.end() - (run.end() < len(text))
+        found += [encoding.encode_to_numpy(part, disallowed_special=()) for part in parts(text[start:run.start()])]
+        found.append(np.array(encoding._encode_single_piece(text[run.start():end]), np.uint32))
+        start = end
+    found += [encoding.encode_to_numpy(part, disallowed_special=()) for part in parts(text[start:])]
     return found[0] if len(found) == 1 else np.concatenate(found)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailhead.llm.alignment import encode_with_both, link_support, token_groups
 from trailhead.llm.bestfit import pack_best_fit
 from trailhead.llm.bytebpe import decode_documents, encode_documents
 from trailhead.llm.compression import CompressionClassifier, fit_classifier
@@ -57,6 +58,16 @@ def best_fit_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
+def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Align the tokens of two tokenizers in all documents, with a digest of each document's groups."""
+    files = tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model")
+    encoded = encode_with_both(table(spark, sf_dir, "documents"), *files)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    groups = token_groups(encoded, *files).withColumn("groups_sha256", digest).drop("groups")
+    return groups.join(link_support(encoded, *files), "row").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
 def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Link all embeddings of a label with a cosine of at least 0.93 and keep one of each component."""
     return near_duplicate_vectors(table(spark, sf_dir, "embeddings"), min_cosine=0.93)
