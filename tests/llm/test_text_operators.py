@@ -183,12 +183,13 @@ def test_classifier_tells_held_out_junk(spark):
         return " ".join(chosen) if good else "!! ".join(w.upper() for w in chosen)
 
     rows = [(i, text(i % 3 > 0), int(i % 3 > 0)) for i in range(600)]
-    model = fit_classifier(spark.createDataFrame(rows[:400], "doc_id long, text string, good int"))
+    learnt = spark.createDataFrame([*rows[:400], rows[0]], "doc_id long, text string, good int")
+    model = fit_classifier(learnt.drop("good"), learnt.select("doc_id", "good"))
     test = spark.createDataFrame([*rows[400:], (1000, None, None), (1001, "", None)], "doc_id long, text string, good int")
     scores = {r.doc_id: (r.score, r.good) for r in test.withColumn("score", model.score(test["text"])).collect()}
     assert np.mean([(s >= 0.5) == (g == 1) for s, g in scores.values() if g is not None]) > 0.95
     assert scores[1000][0] == scores[1001][0] and 0 <= scores[1000][0] <= 1
-    empty = fit_classifier(spark.createDataFrame([], "doc_id long, text string, good int"))
+    empty = fit_classifier(learnt, learnt.select("doc_id", "good").limit(0))
     assert {r[0] for r in test.select(empty.score(test["text"])).collect()} == {0.5}
 
 

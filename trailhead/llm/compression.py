@@ -17,6 +17,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trailhead.session import stored
+
 DICTIONARY_BYTES = 112 * 1024
 PIECE = 1000
 PIECES = 8
@@ -62,18 +64,29 @@ def sizes(texts: pd.Series, good: bytes, bad: bytes) -> np.ndarray:
     return np.hstack([rows, rows ** 2])
 
 
-def fit_classifier(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> CompressionClassifier:
-    """Learn from ``labelled`` rows of doc_id, text and good (1 or 0).
+def labelled_sample(documents: DataFrame, labels: DataFrame, sample_rows: int) -> DataFrame:
+    """The texts of at most ``sample_rows`` labelled documents, written once: doc_id, text and good.
+
+    The ids are chosen first, those with the smallest hashes, so only their
+    texts are fetched and no text is shuffled on the way.  Of an id's several
+    texts or labels the least counts.
+    """
+    known = labels.filter(F.col("good").isNotNull()).groupBy("doc_id").agg(F.min("good").cast("int").alias("good"))
+    chosen = stored(known.join(documents.select("doc_id"), "doc_id", "left_semi")
+                    .orderBy(F.xxhash64("doc_id", F.lit(5)), "doc_id").limit(sample_rows), "sampled-labels")
+    return stored(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "good")
+                  .agg(F.min("text").alias("text")), "sampled-texts")
+
+
+def fit_classifier(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> CompressionClassifier:
+    """Learn from ``documents`` (doc_id, text) as far as ``labels`` (doc_id, good: 1 or 0) covers them.
 
-    At most ``sample_rows`` rows are used, those with the smallest hashes of
-    their ids: one half for the dictionaries, up to ``PIECES`` pieces of
+    At most ``sample_rows`` documents are used: one half for the dictionaries, up to ``PIECES`` pieces of
     ``PIECE`` characters spread over each text, and the other half, whole, for
     the curve.  Only pieces and sizes reach the driver.  Without labels every
     score is 0.5; with labels of one kind it is close to that kind's.
     """
-    order = F.xxhash64("doc_id", F.lit(5))
-    sample = (labelled.filter(F.col("good").isNotNull()).select("doc_id", "text", F.col("good").cast("int").alias("good"))
-              .orderBy(order, "doc_id", "text").limit(sample_rows))
+    sample = labelled_sample(documents, labels, sample_rows)
     for_curve = F.pmod(F.xxhash64("doc_id", F.lit(6)), F.lit(2)) == 1
     text = F.coalesce("text", F.lit(""))
     step = F.greatest(F.lit(PIECE), F.ceil(F.length(text) / PIECES).cast("int"))

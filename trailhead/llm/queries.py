@@ -93,8 +93,7 @@ def held_out(doc_id: str) -> Column:
 def quality_classifier(spark: SparkSession, sf_dir: str) -> CompressionClassifier:
     """A classifier learnt from the labelled documents that are not held out."""
     labels = table(spark, sf_dir, "labels").select("doc_id", F.col("quality").alias("good"))
-    documents = table(spark, sf_dir, "documents").select("doc_id", "text")
-    return fit_classifier(documents.join(labels.filter(~held_out("doc_id")), "doc_id"))
+    return fit_classifier(table(spark, sf_dir, "documents"), labels.filter(~held_out("doc_id")))
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
