@@ -6,10 +6,11 @@ from that table, so a failure costs one stage at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailhead.llm.linededup import drop_repeated_lines
+from trailhead.llm.links import broadcast_if_small
 from trailhead.llm.ngramjoin import similar_documents
 from trailhead.llm.packing import pack_documents
 from trailhead.llm.queries import ACCEPTED_QUALITY, quality_classifier
@@ -35,11 +36,20 @@ def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document of the smallest doc_id of each group of similar ones; repeated rows stay once.
 
-    Texts under a null or repeated doc_id are judged one by one.
+    Texts under a null or repeated doc_id are judged one by one.  Only rows that occur more than once are shuffled
+    with their texts; the others are looked up by doc_id and a hash of the text.
     """
-    others = similar_documents(docs).filter(~F.col("is_first")).select("doc_id", "text_hash").distinct()
-    same = docs["doc_id"].eqNullSafe(others["doc_id"]) & (F.xxhash64(docs["text"]) == others["text_hash"])
-    return docs.join(others, same, "left_anti").dropDuplicates(["doc_id", "text"])
+    rows = (similar_documents(docs).groupBy("doc_id", "text_hash")
+            .agg(F.bool_and("is_first").alias("is_first"), F.count(F.lit(1)).alias("n")))
+    odd = stored(rows.filter(~F.col("is_first") | (F.col("n") > 1)).select(
+        F.col("doc_id").alias("odd_id"), "text_hash", "is_first"), "copies")
+
+    def same(copies: DataFrame) -> Column:
+        return docs["doc_id"].eqNullSafe(copies["odd_id"]) & (F.xxhash64(docs["text"]) == copies["text_hash"])
+
+    every, repeated = broadcast_if_small(odd), broadcast_if_small(odd.filter("is_first"))
+    once = docs.join(repeated, same(repeated), "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(every, same(every), "left_anti").unionByName(once)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
