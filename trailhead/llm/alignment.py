@@ -118,20 +118,20 @@ def token_groups(encoded: DataFrame, a_file: str, b_file: str) -> DataFrame:
     """
     def cut(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = tokenizer_pair(a_file, b_file)
-        names = list(map(str, range(max(len(pair.same), len(pair.b_tokens)))))
-        single = [f"{a}|{b}" for a, b in enumerate(pair.same.tolist())]
+        n = max(len(pair.same), len(pair.b_tokens))
+        # Every id before each of the signs that can follow it.
+        written = [f"{i}{sign}" for sign in ",|;" for i in range(n)]
 
         def documents() -> Iterator[tuple[tuple, int]]:
             for row, doc_id, a_ids, b_ids in _values(rows):
                 a, b, a_last, b_last = pair.ends(a_ids, b_ids)
-                alone = (np.diff(a_last, prepend=-1) == 1) & (np.diff(b_last, prepend=-1) == 1) & (pair.same[a[a_last]] == b[b_last])
-                a_names, b_names = [list(map(names.__getitem__, ids.tolist())) for ids in (a, b)]
-                a_from = b_from = 0
-                written = []
-                for i, j, quick, token in zip((a_last + 1).tolist(), (b_last + 1).tolist(), alone.tolist(), a[a_last].tolist()):
-                    written.append(single[token] if quick else f"{','.join(a_names[a_from:i])}|{','.join(b_names[b_from:j])}")
-                    a_from, b_from = i, j
-                groups = ";".join(written)
+                # A group's tokens of A come behind those of B in all groups before, and the other way round.
+                order = np.zeros(len(a) + len(b), np.int64)
+                order[np.arange(len(a)) + np.repeat(np.append(0, b_last + 1)[:-1], np.diff(a_last, prepend=-1))] = a
+                order[np.arange(len(b)) + np.repeat(a_last + 1, np.diff(b_last, prepend=-1))] = b
+                order[a_last + np.append(0, b_last + 1)[:-1]] += n
+                order[b_last + a_last + 1] += 2 * n
+                groups = "".join(map(written.__getitem__, order.tolist()))[:-1]
                 yield (row, doc_id, len(a), len(b), len(a_last), len(a_last), groups), len(groups)
 
         return batches(documents(), GROUPS)
