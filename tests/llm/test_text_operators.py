@@ -1,5 +1,6 @@
 """Text operators on small made-up rows, odd ones included, against plain Python."""
 
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 from corpus_pipeline import one_of_each_group
 from trailhead.llm.bytebpe import SPLIT_PATTERN, decode_documents, encode_documents, rank_encoding
 from trailhead.llm.compression import fit_classifier
-from trailhead.llm.linededup import drop_repeated_lines
+from trailhead.llm.linededup import SHINGLE, drop_repeated_lines
 from trailhead.llm.ngramjoin import prefix_length, similar_documents
 from trailhead.llm.packing import pack_documents, window_ends
 from trailhead.llm.preference import format_preferences
@@ -234,3 +235,23 @@ def test_empty_tables(spark):
     path = fresh_dir(spark, "empty-store")
     write_token_store(none, path, tokenizer_path(WORD_FILE), end_id=1)
     assert read_token_store(spark, path).count() == 0
+
+
+def test_lines_of_crowded_buckets_match_brute_force(spark):
+    random = np.random.default_rng(9)
+    # Made-up lines: variants of a few templates with more or fewer words changed, so that many pairs lie around the limit.
+    lines = []
+    for t in range(3):
+        template = [f"word{t}x{i}" for i in range(30)]
+        lines += [" ".join(w if random.random() > share else f"own{random.integers(10**6)}" for w in template)
+                  for share in random.uniform(0, 0.25, 80)]
+    rows = list(enumerate(lines))
+    kept = drop_repeated_lines(spark.createDataFrame([(i, x, 1, 2) for i, x in rows], "doc_id long, text string, _gone int, N_Lines int"))
+    assert kept.columns == ["doc_id", "text", "_gone", "n_lines", "n_dropped"]
+    sets = [set(re.findall(SHINGLE, line)) for line in lines]
+    label = list(range(len(lines)))
+    similar = [(a, b) for a in label for b in label[:a] if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
+    for _ in lines:
+        for a, b in similar:
+            label[a] = label[b] = min(label[a], label[b])
+    assert {r.doc_id for r in kept.collect() if r.text} == set(label)

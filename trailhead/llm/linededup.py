@@ -10,6 +10,8 @@ Of each connected component of similar lines the first one stays.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +26,10 @@ ROWS = 3
 FLIPS = (0, 0x5555555555555555, ~0x5555555555555555)
 # A shingle of more lines than this counts as common.
 COMMON = 8
-# Lines with one rare shingle are compared in blocks of about this many.
-BLOCK_LINES = 512
+# Lines of one group are compared with other groups in blocks of about this many.
+BLOCK_LINES = 64
+# Blocks with one rare shingle meet each other in parts of about this many.
+PART_BLOCKS = 512
 # Shorter lines, such as headings or list marks, recur without being copies.
 MIN_CHARS = 20
 # Twelve characters from the start of each word, and from every character of a word with over twelve left.
@@ -89,33 +93,34 @@ def drop_repeated_lines(documents: DataFrame, min_similarity: float = 0.8, min_c
                     .select("doc_id", "doc", "pos", "line_key", F.when(F.col("near"), F.col("line")).alias("line")),
                     "line-places")
 
-    near_lines = places.filter("line is not null").groupBy("line_key").agg(F.first("line").alias("line"))
+    # The first place and the text of every different line.
+    known = stored(places.groupBy("line_key").agg(F.min(F.struct("doc_id", "doc", "pos")).alias("first"),
+                                                  F.max("line").alias("line")), "different-lines")
     hashed = F.transform(shingles(F.col("line")), lambda s: F.xxhash64(s))
-    sets = stored(near_lines.select("line_key", F.array_distinct(hashed).alias("shingles")), "line-shingles")
+    sets = stored(known.filter("line is not null").select("line_key", F.array_distinct(hashed).alias("shingles")), "line-shingles")
     similar = _compared(pairs, sets, min_similarity)
     groups = stored(connected_components(similar, "line_key", "leader").select(
         F.col("v").alias("line_key"), F.col("label").alias("group")), "line-groups")
-    across = _compared(_across_groups(buckets, groups, sets, min_similarity), sets, min_similarity)
+    across = _across_groups(buckets, groups, sets, min_similarity)
     joined = stored(connected_components(across, "group", "other_group").select(
         F.col("v").alias("group"), F.col("label").alias("joined_group")), "joined-groups")
-    grouped = (places.drop("line").join(groups, "line_key", "left")
-               .withColumn("group", F.coalesce("group", "line_key"))
-               .join(broadcast_if_small(joined), "group", "left")
-               .withColumn("group", F.coalesce("joined_group", "group")).drop("joined_group"))
-    place = F.struct("doc_id", "doc", "pos")
-    firsts = grouped.groupBy("group").agg(F.min(place).alias("first"))
-    dropped = stored(grouped.join(firsts, "group").filter(~place.eqNullSafe(F.col("first")))
-                     .groupBy("doc").agg(F.collect_set("pos").alias("_gone")), "dropped-lines")
-
-    split = F.split("text", "\n")
-    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(
-        F.array_join(F.filter(split, lambda line, i: ~F.array_contains("_gone", i)), "\n"))
-    names = [c for c in documents.columns if c not in ("n_lines", "n_dropped")]
-    return (documents.select(*names, F.xxhash64("doc_id", "text").alias("_doc"))
-            .join(broadcast_if_small(dropped.withColumnRenamed("doc", "_doc")), "_doc", "left")
-            .select(*[text.alias(c) if c == "text" else F.col(c) for c in names],
-                    F.coalesce(F.size(split), F.lit(0)).alias("n_lines"),
-                    F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone")).alias("n_dropped")))
+    grouped = (known.select("line_key", "first").join(groups, "line_key", "left")
+               .withColumn("group", F.coalesce("group", "line_key")).join(broadcast_if_small(joined), "group", "left"))
+    kept = (grouped.groupBy(F.coalesce("joined_group", "group")).agg(F.min("first").alias("first"))
+            .select("first.doc", "first.pos"))
+    # One place is one key, however often its line occurs.
+    dropped = stored(places.join(kept, ["doc", "pos"], "left_anti").groupBy("doc").agg(F.collect_set("pos").alias("gone")),
+                     "dropped-lines")
+
+    lines = F.split("row.text", "\n")
+    text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(
+        F.array_join(F.filter(lines, lambda line, i: ~F.array_contains("gone", i)), "\n"))
+    names = [c for c in documents.columns if c.lower() not in ("n_lines", "n_dropped")]
+    return (documents.select(F.struct(*names).alias("row"), F.xxhash64("doc_id", "text").alias("doc"))
+            .join(broadcast_if_small(dropped, F.size("gone") + 2), "doc", "left")
+            .select(*[(text if c.lower() == "text" else F.col("row").getField(c)).alias(c) for c in names],
+                    F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),
+                    F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).alias("n_dropped")))
 
 
 def _band_value(band: int) -> Column:
@@ -157,44 +162,59 @@ def _compared(pairs: DataFrame, sets: DataFrame, min_similarity: float) -> DataF
 
 
 def _across_groups(buckets: DataFrame, groups: DataFrame, sets: DataFrame, min_similarity: float) -> DataFrame:
-    """Pairs of lines that share a leader with lines of other groups and may be similar across groups.
+    """Groups (group and other_group) with similar lines among those that share a leader with lines of other groups.
+
+    Two sets of n and m shingles are similar if they share s / (1 + s) of
+    n + m.  In any fixed order of all shingles, at least so many are then left
+    in both from the first shared one on, itself included.  So it stands near the front of both, and
+    with the rarest first few others meet there.
 
-    In any fixed order of all shingles, the first one that two similar sets
-    share stands near the front of both, since few are in one set only: at
-    most a share 1 - s of the larger set and (1 - s) / (1 + s) of the smaller.
-    With the rarest first, few others meet there, and no similar pair is missed.
-    Returns line_key, leader (the other line), group and other_group.
+    A group's lines are compared block by block.  One row for two blocks, not
+    for two lines, leaves the join, and comparing them ends with the first
+    similar pair, since one link joins the groups.  No similar pair is missed.
     """
+    share = min_similarity / (1 + min_similarity)
     held = buckets.join(groups, "line_key", "left").withColumn("group", F.coalesce("group", "line_key"))
     mixed = held.groupBy("leader").agg(F.min("group").alias("least"), F.max("group").alias("most")).filter("least < most")
-    apart = held.join(mixed.hint("shuffle_hash"), "leader").select("line_key", "group").distinct()
-    each = stored(apart.join(sets, "line_key")
-                  .select("line_key", "group", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")),
-                  "shingles-apart")
+    apart = stored(held.join(mixed.hint("shuffle_hash"), "leader").select("line_key", "group").distinct(), "lines-apart")
+    sizes = apart.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK_LINES).alias("blocks"))
+    # A block's key begins with the number of blocks, so the larger group is always on the same side.
+    block = F.struct("blocks", "group", F.pmod(F.xxhash64("line_key"), "blocks").alias("nth"))
+    lines = stored(apart.join(sizes, "group").select("line_key", block.alias("block")).join(sets, "line_key"), "blocks-apart")
+
+    each = lines.select("line_key", "block", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     # The others count as equally rare, which leaves few to look up.
     common = stored(each.groupBy("shingle").agg(F.count(F.lit(1)).alias("seen")).filter(F.col("seen") > COMMON),
                     "common-shingles")
     rank = F.struct(F.coalesce("seen", F.lit(0)).alias("seen"), "shingle")
-    ranked = (each.join(broadcast_if_small(common), "shingle", "left").groupBy("line_key", "group", "size")
+    ranked = (each.join(broadcast_if_small(common), "shingle", "left").groupBy("line_key", "block", "size")
               .agg(F.sort_array(F.collect_list(rank)).alias("ranked")))
-
     # The small additions keep rounding from losing a pair.
-    def front(share: float) -> Column:
-        return F.floor(F.col("size") * share + 1e-6).cast("int") + 1
-
-    fronts = stored(ranked.select("line_key", "group", "size", front((1 - min_similarity) / (1 + min_similarity)).alias("short"),
-                                  F.posexplode(F.slice("ranked", F.lit(1), front(1 - min_similarity))).alias("at", "entry"))
-                    .select("line_key", "group", "size", (F.col("at") < F.col("short")).alias("short"), "entry.shingle"),
-                    "line-fronts")
-    shared = stored(fronts.groupBy("shingle").agg(F.min("group").alias("least"), F.max("group").alias("most"),
-                                                  F.ceil(F.count(F.lit(1)) / BLOCK_LINES).cast("int").alias("blocks"))
-                    .filter("least < most").select("shingle", "blocks"), "shared-shingles")
+    front = F.floor(F.col("size") * (1 - min_similarity) + 1e-6).cast("int") + 1
+    fronts = stored(ranked.select("block", "size", F.posexplode(F.slice("ranked", F.lit(1), front)).alias("at", "entry"))
+                    .groupBy("entry.shingle", "block")
+                    .agg(F.collect_set(F.struct("size", (F.col("size") - F.col("at")).alias("left"))).alias("places")), "line-fronts")
+    shared = stored(fronts.groupBy("shingle").agg(F.min("block.group").alias("least"), F.max("block.group").alias("most"),
+                                                  F.ceil(F.count(F.lit(1)) / PART_BLOCKS).cast("int").alias("parts"))
+                    .filter("least < most").select("shingle", "parts"), "shared-shingles")
     fronts = fronts.join(broadcast_if_small(shared), "shingle")
-    smaller = fronts.filter("short").select("shingle", "line_key", "group", "size",
-                                            F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-    larger = fronts.select("shingle", F.col("line_key").alias("leader"), F.col("group").alias("other_group"),
-                           F.col("size").alias("other_size"), F.pmod(F.xxhash64("line_key"), "blocks").cast("int").alias("block"))
-    fits = ((F.col("group") != F.col("other_group")) & (F.struct("size", "line_key") < F.struct("other_size", "leader"))
-            & (F.col("size") + 1e-6 >= F.col("other_size") * min_similarity))
-    return (smaller.join(larger, ["shingle", "block"]).filter(fits)
-            .select("line_key", "leader", "group", "other_group").distinct())
+    one = fronts.select("shingle", "block", "places", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    other = fronts.select("shingle", F.col("block").alias("other_block"), F.col("places").alias("other_places"),
+                          F.pmod(F.xxhash64("block"), "parts").cast("int").alias("part"))
+
+    def enough(shared: Column, a: Column, b: Column) -> Column:
+        return shared + 1e-6 >= (a + b) * share
+
+    def any_two(first: str, second: str, condition: Callable[[Column, Column], Column]) -> Column:
+        return F.exists(first, lambda a: F.exists(second, lambda b: condition(a, b)))
+
+    meet = any_two("places", "other_places", lambda a, b: enough(F.least(a["left"], b["left"]), a["size"], b["size"]))
+    apart = (F.col("block.group") != F.col("other_block.group")) & (F.col("block") < F.col("other_block"))
+    pairs = one.join(other, ["shingle", "part"]).filter(apart & meet).select("block", "other_block").distinct()
+
+    members = stored(lines.groupBy("block").agg(F.collect_list("shingles").alias("sets")), "compared-blocks")
+    similar = any_two("sets", "other_sets", lambda a, b: enough(F.least(F.size(a), F.size(b)), F.size(a), F.size(b))
+                      & enough(F.size(F.array_intersect(a, b)), F.size(a), F.size(b)))
+    return (pairs.join(members, "block")
+            .join(members.select(F.col("block").alias("other_block"), F.col("sets").alias("other_sets")), "other_block")
+            .filter(similar).select("block.group", F.col("other_block.group").alias("other_group")))

@@ -62,9 +62,13 @@ def in_block_pairs(rows: DataFrame, group: list[str], key: str, sized: DataFrame
             .drop("_blocks", "_other"))
 
 
-def broadcast_if_small(table: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Mark a written table of narrow rows for broadcast if it has at most ``max_rows``; else leave the join to Spark."""
-    return F.broadcast(table) if table.count() <= max_rows else table
+def broadcast_if_small(table: DataFrame, weight: Column | None = None, max_rows: int = 1_000_000) -> DataFrame:
+    """Mark a written table for broadcast if it has at most ``max_rows`` narrow rows; else leave the join to Spark.
+
+    ``weight`` says how many narrow rows a row with arrays amounts to.
+    """
+    rows = table.count() if weight is None else table.agg(F.sum(weight)).first()[0] or 0
+    return F.broadcast(table) if rows <= max_rows else table
 
 
 def linked_groups(found: DataFrame) -> DataFrame:
