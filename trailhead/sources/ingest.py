@@ -179,6 +179,17 @@ def publish_table(df: DataFrame, name: str, location: str) -> DataFrame:
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Publish ``df`` as a session view: readers recompute it from the sources."""
+    """Publish ``df`` as a session view and return the view as it reads now."""
     df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
+    return read_view(df.sparkSession, name)
+
+
+def read_view(spark: SparkSession, name: str) -> DataFrame:
+    """A published view over the files that its sources hold at this moment.
+
+    Spark lists a folder once, when a plan is made, so a view alone would keep
+    to the files of the day it was published.  Here they are listed again on
+    every read; the statement for it in SQL is ``REFRESH TABLE <view>``.
+    """
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
