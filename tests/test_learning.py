@@ -1,11 +1,16 @@
 """Held-out quality of the learning jobs (sf0.1)."""
 
+from collections import Counter
+from random import Random
+
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from trailhead.operators.learning import weekly_units
 from trailhead.functions.dates import TRAFFIC_WINDOW
+from trailhead.operators.themes import change_themes
 from trailhead.plans import catalog
 
 from conftest import sf_dir
@@ -57,3 +62,42 @@ def test_behaviour_segments_cover_every_visitor_once(spark):
     visitors = spark.read.parquet(f"{root}/clickstream_session.parquet").select("visitor_key").distinct()
     assert seg.count() == visitors.count() == seg.select("visitor_key").distinct().count()
     assert {r[0] for r in seg.select("segment").distinct().collect()} <= set(range(5))
+
+
+def test_recommendations_hold_up_on_the_last_two_weeks(spark, root):
+    from trailhead.plans.catalog import RECOMMENDATION_CUTOFF
+    lists = catalog.visitor_product_recommendations(spark, root).cache()
+    views = (spark.read.parquet(f"{root}/session_pageview.parquet")
+             .filter("page_template = 'prod_page' and product is not null and visitor_key is not null"))
+    is_past = F.col("session_pageview_datetime") < F.lit(str(RECOMMENDATION_CUTOFF)).cast("timestamp_ntz")
+    past, later = views.filter(is_past).cache(), views.filter(~is_past).select("visitor_key", "product").distinct()
+    visitors = past.select("visitor_key").distinct()
+    assert lists.count() == 10 * visitors.count() == lists.select("visitor_key", "product").distinct().count()
+    assert lists.join(visitors, "visitor_key", "left_anti").count() == lists.join(past, "product", "left_anti").count() == 0
+    steps = Window.partitionBy("visitor_key").orderBy("rank")
+    assert lists.withColumn("rise", F.col("score") - F.lag("score").over(steps)).filter("rise > 0").count() == 0
+
+    def hits(table, on):
+        return later.join(visitors, "visitor_key", "left_semi").join(table, on).select("visitor_key").distinct().count()
+
+    popular = past.groupBy("product").count().orderBy(F.desc("count"), "product").limit(10).select("product")
+    assert hits(lists, ["visitor_key", "product"]) >= 0.9 * hits(popular, "product")
+    # Lists follow the visitors' own views.
+    assert lists.groupBy("visitor_key").agg(F.array_sort(F.collect_list("product")).alias("l")).select("l").distinct().count() > 100
+
+
+def test_themes_of_made_up_suggestions(spark):
+    # Made-up suggestions, each with words of one theme only.
+    subjects = {"parking": ["parking", "lot", "cars", "far", "shuttle"], "time": ["earlier", "morning", "schedule", "longer", "hours"],
+                "groups": ["smaller", "groups", "crowded", "people", "instructors"]}
+    random = Random(3)
+    rows = [(f"C{i % 2}", "The {} and {}, {}!".format(*random.sample(subjects[name], 3)), name)
+            for i, name in enumerate(random.choices(list(subjects), k=240))]
+    odd = [("C0", None, ""), ("C0", "...", ""), (None, "parking", "")]
+    reviews = spark.createDataFrame([*rows, *odd], "product string, said string, name string")
+    found = change_themes(reviews, themes=3, text="said").collect()
+    named = {(r.product, name): r for r in found for name, words in subjects.items() if set(r.theme_words.split(", ")) <= set(words)}
+    said = Counter((product, name) for product, _, name in rows)
+    assert {key: r.reviews for key, r in named.items()} == said and len(found) == 6
+    assert all(abs(r.share - said[key] / 120) < 1e-9 for key, r in named.items())
+    assert change_themes(reviews.filter("product = 'none'"), text="said").count() == 0

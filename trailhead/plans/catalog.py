@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trailhead.functions.dates import EXPERIMENT_WINDOW, TRAFFIC_WINDOW, DateWindow
 from trailhead.functions.pricing import price_type
@@ -24,8 +25,10 @@ from trailhead.operators import learning as ml
 from trailhead.operators import markdowns as md
 from trailhead.operators import merchandising as mx
 from trailhead.operators import pricebook as pb
+from trailhead.operators import recommend as rc
 from trailhead.operators import reviewtext as rt
 from trailhead.operators import reviews as rv
+from trailhead.operators import themes as th
 from trailhead.plans import reports
 from trailhead.session import cut_lineage, job_dir
 from trailhead.sources import ingest
@@ -34,6 +37,7 @@ from trailhead.streaming import jobs as streams
 
 # Cutoff and first day of the learning jobs' time splits.
 PROPENSITY_CUTOFF = dt.datetime(2025, 3, 2)
+RECOMMENDATION_CUTOFF = dt.datetime(2025, 3, 16)
 
 
 # ---------------------------------------------------------------- experiment
@@ -483,6 +487,17 @@ def visitor_behaviour_segments(spark: SparkSession, root: str) -> DataFrame:
                                  t.session_link_click, t.digital_demand)
 
 
+def visitor_product_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Ten products to show each visitor next, learnt from all but the last two weeks of product views."""
+    return rc.product_recommendations(Tables(spark, root).session_pageview, RECOMMENDATION_CUTOFF)
+
+
+def class_change_themes(spark: SparkSession, root: str) -> DataFrame:
+    """Themes of what the approved reviews of each class ask to change."""
+    reviews = rv.current_reviews(Tables(spark, root).sku_review)
+    return th.change_themes(reviews.filter(F.col("moderation_status_desc") == rv.APPROVED))
+
+
 def weekly_product_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Units forecast per product for the last two weeks of the traffic span."""
     return ml.demand_forecast(Tables(spark, root).digital_demand, TRAFFIC_WINDOW.start)
