@@ -10,7 +10,7 @@ from corpus_pipeline import one_of_each_group
 from trailhead.llm.bytebpe import SPLIT_PATTERN, decode_documents, encode_documents, rank_encoding
 from trailhead.llm.compression import fit_classifier
 from trailhead.llm.linededup import SHINGLE, drop_repeated_lines
-from trailhead.llm.ngramjoin import prefix_length, similar_documents
+from trailhead.llm.ngramjoin import longest_prefix, similar_documents
 from trailhead.llm.packing import pack_documents, window_ends
 from trailhead.llm.preference import format_preferences
 from trailhead.llm.tokenstore import join_planes, read_token_store, split_planes, write_token_store
@@ -68,8 +68,9 @@ def test_byte_bpe_round_trip(documents):
         assert row.ids == " ".join(map(str, encoding.encode_ordinary(text)))
 
 
-def test_packing_places_every_id_once(documents):
-    pieces = pack_documents(documents, tokenizer_path(WORD_FILE), end_id=2, limit=256).collect()
+@pytest.mark.parametrize("limit", [64, 256])
+def test_packing_places_every_id_once(documents, limit):
+    pieces = pack_documents(documents, tokenizer_path(WORD_FILE), end_id=2, limit=limit).collect()
     sequences, by_document = defaultdict(list), defaultdict(list)
     for p in pieces:
         sequences[p.sequence_id].append((p.offset, p.length))
@@ -79,7 +80,7 @@ def test_packing_places_every_id_once(documents):
         for offset, length in sorted(parts):
             assert offset == end
             end += length
-        assert end <= 256
+        assert end <= limit
     for doc_id in set(range(len(TEXTS))) - {3}:
         ids = np.frombuffer(b"".join(ids for _, ids in sorted(by_document[doc_id])), "<u4").tolist()
         assert ids == word_ids(TEXTS[doc_id], 2)
@@ -125,7 +126,23 @@ def test_similar_documents_match_brute_force(spark):
     for a in sets:
         links[a] = sum(a != b and bool(sets[a]) and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]) for b in sets)
     assert found == {i: (label[i], links[i]) for i in sets}
-    assert prefix_length(0.8) == 6 and prefix_length(0.99) == 8
+    assert longest_prefix(0.8) == 8 and longest_prefix(0.5) == 3
+
+
+@pytest.mark.parametrize("limit", [0.8, 0.5])
+def test_forest_finds_nearly_all_links(spark, limit):
+    random = np.random.default_rng(8)
+    # Made-up texts: copies of a few with more or fewer words changed, so that their similarities spread.
+    texts = []
+    for t in range(12):
+        words = [f"t{t}w{i}" for i in range(200)]
+        texts += [" ".join(w if random.random() > share else f"x{random.integers(10**6)}" for w in words)
+                  for share in random.uniform(0, 0.05, 12)]
+    found = similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), limit).collect()
+    sets = [{tuple(w[k:k + 5]) for k in range(196)} for w in map(str.split, texts)]
+    links = Counter(i for i, a in enumerate(sets) for j, b in enumerate(sets) if i != j and len(a & b) >= limit * len(a | b))
+    assert sum(links.values()) > 100 and all(r.n_links <= links[r.doc_id] for r in found)
+    assert sum(r.n_links for r in found) >= 0.9 * sum(links.values())
 
 
 def test_texts_without_own_id_go_one_by_one(spark):

@@ -46,3 +46,9 @@ def test_search_matches_brute_force(spark):
         scores = matrix @ matrix[query]
         order = [i for i in np.lexsort((np.arange(400), -scores)).tolist() if i != query][:5]
         assert best == [(i, scores[i]) for i in order]
+
+
+def test_repeated_queries_count_once(spark):
+    rows = [(i, [i]) for i in (1, 5, 6, 7, 8, 9)] + [(1, [1]), (1, [-1])]
+    found = top_inner_products(spark.createDataFrame(rows, "vec_id long, embedding array<long>"), F.col("vec_id") == 1, k=5).collect()
+    assert sorted((r.rank, r.score) for r in found) == sorted([*zip(range(1, 6), (9, 8, 7, 6, 5)), *zip(range(1, 6), (-5, -6, -7, -8, -9))])

@@ -51,8 +51,8 @@ def candidate_ends(doc_ends: np.ndarray, sentence_ends: np.ndarray, limit: int,
     sparse = sentence_ends[np.diff(sentence_ends // GRAIN, prepend=-1) > 0] if len(sentence_ends) else sentence_ends
     ends = np.union1d(doc_ends, sparse)
     gaps = np.diff(ends, prepend=0)
-    plain = [np.arange(e - g + LONGEST_GAP, e, LONGEST_GAP) for e, g in
-             zip(ends[gaps > LONGEST_GAP].tolist(), gaps[gaps > LONGEST_GAP].tolist())]
+    step = min(LONGEST_GAP, limit)
+    plain = [np.arange(e - g + step, e, step) for e, g in zip(ends[gaps > step].tolist(), gaps[gaps > step].tolist())]
     if last:
         plain.append(np.arange(max(1, total - limit), total))
     at = np.unique(np.concatenate([ends, *plain]))

@@ -39,7 +39,7 @@ def summary(vectors: np.ndarray, segments: int) -> np.ndarray:
 
 def best_in_block(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, row_ids: np.ndarray,
                   k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ``k`` rows of largest inner product for each query within one block: query ids, row ids, products.
+    """The ``k`` rows of largest inner product for each query within one block: positions of queries, row ids, products.
 
     Equal products go to the smaller row id, and a query never finds its own id.
     """
@@ -64,7 +64,7 @@ def best_in_block(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray,
             left = left[of_rows[left] @ of_queries[i] >= least - slack]
         products = rows[left] @ queries[i]
         best = np.lexsort((row_ids[left], -products))[:k]
-        found.append((np.full(len(best), query_id), row_ids[left[best]], products[best]))
+        found.append((np.full(len(best), i), row_ids[left[best]], products[best]))
     if not found:
         return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
     return tuple(np.concatenate(column) for column in zip(*found))
@@ -77,7 +77,8 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5) -> Data
     Returns query_id, rank from 1, vec_id and score, ties to the smaller
     vec_id.  Vectors that are null, empty, or hold null components take no
     part; vectors of different dimensions are not compared.  Rows that share a
-    vec_id are separate candidates.  Products are exact while they stay below
+    vec_id are separate candidates; as queries they count once if their vectors are equal and else
+    have ``k`` rows each.  Products are exact while they stay below
     2 ** 53.
 
     Queries and rows are dealt into blocks; each pair of blocks is one task
@@ -88,22 +89,23 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5) -> Data
              .withColumn("dimensions", F.size("embedding")))
     sizes = sound.agg(F.count(F.lit(1)), F.count_if(is_query)).first()
     row_blocks, query_blocks = -(-sizes[0] // ROW_BLOCK) or 1, -(-sizes[1] // QUERY_BLOCK) or 1
-    queries = (sound.filter(is_query)
+    queries = (sound.filter(is_query).dropDuplicates(["vec_id", "embedding"]).withColumn("query", F.xxhash64("embedding"))
                .withColumn("query_block", F.pmod(F.xxhash64("vec_id"), F.lit(query_blocks)).cast("int"))
                .withColumn("row_block", F.explode(F.sequence(F.lit(0), F.lit(row_blocks - 1)))))
     rows = (sound.withColumn("row_block", F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(row_blocks)).cast("int"))
             .withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)))))
 
     def search(queries: pa.Table, rows: pa.Table) -> pa.Table:
-        found = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
+        found = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
         if len(queries) and len(rows):
             found = best_in_block(as_matrix(queries["embedding"]), queries["vec_id"].to_numpy(),
                                   as_matrix(rows["embedding"]), rows["vec_id"].to_numpy(), k)
-        return pa.table({"query_id": found[0], "vec_id": found[1], "score": found[2].astype(np.int64)})
+        return pa.table({"query_id": queries["vec_id"].to_numpy()[found[0]], "query": queries["query"].to_numpy()[found[0]],
+                         "vec_id": found[1], "score": found[2].astype(np.int64)})
 
     keys = ["dimensions", "query_block", "row_block"]
     found = (queries.groupBy(*keys).cogroup(rows.groupBy(*keys))
-             .applyInArrow(search, "query_id long, vec_id long, score long"))
-    best = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
+             .applyInArrow(search, "query_id long, query long, vec_id long, score long"))
+    best = Window.partitionBy("query_id", "query").orderBy(F.col("score").desc(), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
