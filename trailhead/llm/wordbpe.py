@@ -17,7 +17,7 @@ from array import array
 import tiktoken
 from tokenizers import Tokenizer
 
-REMEMBERED = 250_000
+REMEMBERED = 100_000
 # Letters with a one-letter lower case that Unicode composition leaves alone, then marks that no word or special token begins with.
 PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-&(-/:;=?@\[-`{}~]*)")
 WORD_END = b"\xff"  # a byte that UTF-8 never uses
