@@ -7,4 +7,4 @@ end-to-end reports and named jobs (``plans``) and Structured Streaming jobs
 docstring says otherwise.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

@@ -1,23 +1,20 @@
 """Structured Streaming jobs over table files arriving in a folder.
 
 Each job reads new Parquet files of one table from a source folder (with the
-table's declared schema), keeps its running result in checkpointed state and
-writes the whole current result after every micro-batch.  Restarting with
-the same checkpoint resumes from the last committed batch: no input is lost
-or counted twice, and repeated rows are removed by streaming deduplication,
-so the result equals the batch computation over all files seen.
-
-The sink of each batch replaces the previous snapshot (complete output
-mode), so the result folder always holds one consistent answer.  The
-aggregation state is bounded by the number of result groups plus, for jobs
+table's declared schema) and keeps its running result in checkpointed state.
+Restarting with the same checkpoint resumes from the last committed batch: no
+input is lost or counted twice, and repeated rows are removed by streaming
+deduplication, so the result equals the batch computation over all files seen.
+
+A micro-batch writes only the result rows that it changed, into a folder of
+its own; ``trailhead.streaming.changes`` reads the newest row of each key.
+The aggregation state is bounded by the number of result groups plus, for jobs
 that deduplicate, the distinct keys seen; run with the RocksDB state store
 provider when that state is large.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,6 +23,7 @@ from trailhead.functions.dates import EXPERIMENT_WINDOW, DateWindow
 from trailhead.functions.text import CART_CLICK_PREFIX, drop_first_char, normalized_term
 from trailhead.operators.experiment import (EXPERIMENT_TAG_PREFIX, experience, valid_hits)
 from trailhead.sources.schemas import SCHEMAS
+from trailhead.streaming.changes import read_latest, write_changes
 
 
 def read_stream(spark: SparkSession, source: str, table: str,
@@ -37,22 +35,19 @@ def read_stream(spark: SparkSession, source: str, table: str,
     return reader.parquet(f"{source}/{table}*.parquet")
 
 
-def _snapshot_writer(path: str) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-    return write
-
+def run_to_end(result: DataFrame, keys: list[str], out: str, checkpoint: str, name: str) -> DataFrame:
+    """Process every available file, committing each batch, then return the current result.
 
-def run_to_end(result: DataFrame, out: str, checkpoint: str, name: str) -> StreamingQuery:
-    """Process every available file, committing each batch, then stop."""
-    query = (result.writeStream.outputMode("complete")
-             .foreachBatch(_snapshot_writer(out))
+    ``keys`` are the columns that ``result`` is grouped by.
+    """
+    query = (result.writeStream.outputMode("update")
+             .foreachBatch(lambda batch, batch_id: write_changes(batch, batch_id, keys, out))
              .option("checkpointLocation", checkpoint)
              .queryName(name)
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    return query
+    return read_latest(result.sparkSession, out, result.schema, keys)
 
 
 def cart_clicks_by_window(clicks: DataFrame, minutes: int = 10) -> DataFrame:
@@ -127,29 +122,25 @@ def run_search_term_hourly(spark: SparkSession, source: str, pageviews: DataFram
     Two streaming aggregations (each deduplicating on its own key) share the
     source; their complete results are joined when read.
     """
-    keys = search_keys(read_stream(spark, source, "session_search"), pageviews)
-    run_to_end(hourly_term_searches(keys), f"{work}/searches", f"{work}/_checkpoints/searches",
-               "search_term_hourly_searches")
-    run_to_end(hourly_term_sessions(keys), f"{work}/sessions", f"{work}/_checkpoints/sessions",
-               "search_term_hourly_sessions")
-    return (spark.read.parquet(f"{work}/searches")
-            .join(spark.read.parquet(f"{work}/sessions"), ["search_term", "hour_start"])
-            .select("search_term", "hour_start", "searches", "sessions"))
+    searches = search_keys(read_stream(spark, source, "session_search"), pageviews)
+    keys = ["search_term", "hour_start"]
+    counted = run_to_end(hourly_term_searches(searches), keys, f"{work}/searches", f"{work}/_checkpoints/searches",
+                         "search_term_hourly_searches")
+    sessions = run_to_end(hourly_term_sessions(searches), keys, f"{work}/sessions", f"{work}/_checkpoints/sessions",
+                          "search_term_hourly_sessions")
+    return counted.join(sessions, keys).select(*keys, "searches", "sessions")
 
 
 def run_cart_clicks(spark: SparkSession, source: str, work: str) -> DataFrame:
-    run_to_end(cart_clicks_by_window(read_stream(spark, source, "session_link_click")),
-               f"{work}/result", f"{work}/_checkpoints/result", "cart_clicks_stream")
-    return spark.read.parquet(f"{work}/result")
+    return run_to_end(cart_clicks_by_window(read_stream(spark, source, "session_link_click")), ["window_start", "product"],
+                      f"{work}/result", f"{work}/_checkpoints/result", "cart_clicks_stream")
 
 
 def run_session_revenue(spark: SparkSession, source: str, work: str) -> DataFrame:
-    run_to_end(session_revenue(read_stream(spark, source, "digital_demand")),
-               f"{work}/result", f"{work}/_checkpoints/result", "session_revenue_stream")
-    return spark.read.parquet(f"{work}/result")
+    return run_to_end(session_revenue(read_stream(spark, source, "digital_demand")), ["session_key"],
+                      f"{work}/result", f"{work}/_checkpoints/result", "session_revenue_stream")
 
 
 def run_first_exposures(spark: SparkSession, source: str, work: str) -> DataFrame:
-    run_to_end(first_exposures(read_stream(spark, source, "hit_data")),
-               f"{work}/result", f"{work}/_checkpoints/result", "experiment_exposure_stream")
-    return spark.read.parquet(f"{work}/result")
+    return run_to_end(first_exposures(read_stream(spark, source, "hit_data")), ["visitor_key", "experience"],
+                      f"{work}/result", f"{work}/_checkpoints/result", "experiment_exposure_stream")
