@@ -232,6 +232,17 @@ def test_url_templates_reach_the_last_segment(spark):
     assert {(r.url_id < 60, r.verdict) for r in found} == {(True, "block"), (False, "allow")}
 
 
+def test_one_very_deep_url_is_settled_at_once(spark):
+    urls = [(i, f"https://example.com/{'spam' if i < 60 else 'news'}/{i}") for i in range(120)]
+    urls += [(200, "https://example.com/spam" + "/deep" * 2000), (201, "https://other.org" + "/a" * 1000)]
+    labels = spark.createDataFrame([(i, int(i >= 60)) for i, _ in urls if i < 200], "url_id long, good int")
+    found = {r.url_id: r for r in judge_urls(spark.createDataFrame(urls, "url_id long, url string"), labels, {}).collect()}
+    assert len(found) == len(urls)
+    assert {(i < 60, r.verdict) for i, r in found.items() if i < 120} == {(True, "block"), (False, "allow")}
+    assert found[200].template == "/spam" + "/*" * 2000
+    assert found[201].template == "/*" * 1000
+
+
 def test_preferences_share_their_prompt(spark):
     schema = "pair_id long, turn long, role string, text string, part int"
     # Made-up conversations.
