@@ -19,18 +19,27 @@ from trailhead.session import stored
 
 
 def accept_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose compression score reaches the accepted quality."""
-    score = quality_classifier(spark, sf_dir).score(F.col("text"))
-    return docs.select(*docs.columns, score.alias("_score")).filter(F.col("_score") >= ACCEPTED_QUALITY).drop("_score")
+    """Documents whose compression score reaches the accepted quality, with all their columns.
+
+    A null text is scored like an empty one, and repeated rows share one fate.
+    """
+    return docs.filter(quality_classifier(spark, sf_dir).score(F.col("text")) >= ACCEPTED_QUALITY)
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without lines that repeat earlier ones; those that consisted of nothing else go."""
-    left = drop_repeated_lines(docs)
+    """Documents without lines that repeat earlier ones; those that consisted of nothing else go.
+
+    Documents that were null, empty or blank before stay.  ``n_chars``, where there is one, is counted again; all other
+    columns come back as they were, whatever their names.
+    """
+    others = [c for c in docs.columns if c != "text"]
+    left = drop_repeated_lines(docs.select("doc_id", "text", F.struct(*others).alias("row")))
     emptied = (F.col("n_dropped") > 0) & (F.trim(F.translate("text", "\n\r\t", "   ")) == "")
     kept = left.filter(~F.coalesce(emptied, F.lit(False)))
-    return kept.select(*[F.length("text").cast(docs.schema[c].dataType).alias(c) if c == "n_chars" else F.col(c)
-                         for c in docs.columns])
+    values = {"text": F.col("text")} | {c: F.col("row").getField(c) for c in others}
+    if "n_chars" in others:
+        values["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return kept.select(*[values[c].alias(c) for c in docs.columns])
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +62,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of documents in training sequences of at most 4096 tokens."""
+    """Pieces of documents in training sequences of at most 4096 tokens; a null or empty text is its end token alone."""
     return pack_documents(docs, tokenizer_path("word_bpe_49k.json"), end_id=2)
 
 
@@ -66,7 +75,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``sf_dir``."""
+    """Apply all stages to the documents in ``sf_dir`` and return the packed pieces; no documents give no pieces."""
     docs = spark.read.parquet(f"{sf_dir.rstrip('/')}/documents.parquet")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
