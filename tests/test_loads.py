@@ -37,6 +37,10 @@ def test_pageview_load_rerun_is_idempotent(spark, scratch):
     again = ingest.read_pageviews(spark, table)
     assert _rows(again) == first
     assert again.count() == again.distinct().count()
+    # A day's few rows share one file, however many tasks read them.
+    days = [os.path.join(table, d) for d in os.listdir(table) if d.startswith("session_pageview_date_key=")]
+    files = [sum(f.endswith(".parquet") for _, _, names in os.walk(d) for f in names) for d in days]
+    assert len(days) > 50 and set(files) == {1}
 
 
 def test_review_upsert_any_order_or_twice(spark, scratch):

@@ -355,7 +355,8 @@ def rows_of_unknown_sessions(sessions: DataFrame, tables: dict[str, DataFrame])
     known = sessions.select("session_key").distinct()
     found = None
     for name, table in tables.items():
-        rows = (table.distinct().join(known, "session_key", "left_anti")
+        # Hardly any row is left after the anti-join, so repeats are dropped behind it.
+        rows = (table.join(known, "session_key", "left_anti").distinct()
                 .select(F.lit(name).alias("source_table"), "session_key",
                         F.to_json(F.struct(*table.columns)).alias("row")))
         found = rows if found is None else found.unionByName(rows)

@@ -47,7 +47,8 @@ def markdown_response(prices: DataFrame, pageviews: DataFrame, lines: DataFrame,
         F.date_sub("markdown_date", days), F.date_add("markdown_date", days - 1))).alias("day"))
     after = F.col("day") >= F.col("markdown_date")
 
-    visits = (pageviews.filter((F.col("page_template") == "prod_page") & F.col("product").isNotNull())
+    visits = (pageviews.filter((F.col("page_template") == "prod_page") & F.col("product").isNotNull()
+                               & win.dates("session_pageview_date"))
               .select("product", F.col("session_pageview_date").alias("day"), "session_key").distinct())
     cut = ["product", "markdown_date"]
     sessions = (spans.join(visits, ["product", "day"])
@@ -57,7 +58,9 @@ def markdown_response(prices: DataFrame, pageviews: DataFrame, lines: DataFrame,
                 .agg(F.sum("_before").alias("sessions_before"), F.sum("_after").alias("sessions_after")))
 
     amount = F.col("enterprise_demand_net_amt") * F.col("customer_demand_line_qty")
-    daily = (lines.distinct().groupBy("product", F.to_date("order_datetime").alias("day"))
+    first, end = (F.lit(day).cast("timestamp_ntz") for day in (win.start, win.end + dt.timedelta(1)))
+    inside = (F.col("order_datetime") >= first) & (F.col("order_datetime") < end)
+    daily = (lines.filter(inside).distinct().groupBy("product", F.to_date("order_datetime").alias("day"))
              .agg(F.sum("customer_demand_line_qty").alias("units"), F.sum(amount).cast(MONEY_SUM).alias("demand")))
     orders = (spans.join(daily, ["product", "day"]).groupBy(*cut)
               .agg(*[F.sum(F.when(side, F.col(c))).alias(f"{c}_{name}")

@@ -25,8 +25,12 @@ MASK = (1 << 64) - 1
 
 
 def overwrite_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
-    """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions it has."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions it has.
+
+    Rows are gathered by partition first, so a day gets a few large files
+    instead of one from every task; adaptive execution splits crowded days.
+    """
+    (df.hint("rebalance", *partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
 
 
