@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -35,3 +36,16 @@ def test_filters_and_columns_reach_the_scan(spark):
     assert "GreaterThanOrEqual(session_search_date_key,20250209)" in plan
     assert "EqualTo(search_sort_type,default)" in plan
     assert "exclude_hit" in plan and "review_text" not in plan
+
+
+def test_listings_of_searches_move_once(spark):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            catalog.search_term_conversion(spark, sf_dir("sf0.001")).explain("formatted")
+    finally:
+        spark.conf.set(threshold, before)
+    assert len(re.findall(r"\) Exchange\nInput \[\d+\]: \[[^\]]*product_list", out.getvalue())) == 1

@@ -5,6 +5,7 @@ from decimal import Decimal as D
 from types import SimpleNamespace
 
 from trailhead.functions.dates import DateWindow
+from trailhead.operators import clickstream as cs
 from trailhead.operators import merchandising as mx
 from trailhead.operators import reviews as rv
 from trailhead.plans import reports
@@ -134,3 +135,21 @@ def test_approved_reviews_values(spark):
     current = rv.current_reviews(frame(spark, "sku_review", REVIEWS))
     got = rv.approved_reviews(current, frame(spark, "course_session", COURSES), DAY).collect()
     assert sorted(tuple(r) for r in got) == [(DAY, 1, "c1", 70, 4, "True"), (DAY, 4, "c1", 71, None, "False")]
+
+
+def test_search_term_conversion_of_opened_and_ordered_products(spark):
+    at = {"session_pageview_datetime": dt.datetime(2025, 2, 10, 12)}
+    searches = frame(spark, "session_search", [search(1, 1), search(1, 1), search(1, 4), search(2, 1), search(3, 1), search(4, 1)])
+    views = frame(spark, "session_pageview", [
+        view(1, 1, ";111111;1;19.99,;222222") | at, view(1, 2, product="222222") | {"page_template": "prod_page"},
+        view(1, 4, ";333333") | at,                                                       # not opened, not ordered
+        view(2, 1, ";111111") | at, view(2, 2, product="999999") | {"page_template": "prod_page"},    # opened, but not listed
+        view(3, 1, ";111111,;222222") | at, view(3, 1, ";111111,;222222") | at])          # delivered twice; session 4 has no view
+    hour = dt.timedelta(hours=1)
+    when = at["session_pageview_datetime"]
+    lines = frame(spark, "digital_demand", [
+        order(1, 1, "999999") | {"order_datetime": when + hour},                          # never listed
+        order(2, 2, "111111") | {"order_datetime": when - hour},                          # before the search
+        order(3, 3, "222222") | {"order_datetime": when}, order(4, 3, "111111") | {"order_datetime": when - hour}])
+    rows = cs.search_term_conversion(searches, views, lines, WIN).collect()
+    assert [tuple(r) for r in rows] == [(KEY, "cat:tents", 5, 4, 1, 1, 0.25, 0.25)]

@@ -371,47 +371,49 @@ def search_term_conversion(searches: DataFrame, pageviews: DataFrame, lines: Dat
 
     A search is a distinct (session, visit page, page key) of the search
     table in ``win``; its listing comes from the page view at that position.
-    The list is split into product entries, so both follow-ups are equi-joins
-    on (session, product) with a position or time condition; a session's
-    work is bounded by its own views and orders.
+    The product opened next and the session's last order time are looked up
+    first, so a listing is compared where it is read and moves only once.
+    Only listings that an order followed are split into products, which are
+    then looked up among the session's orders.
     """
+    position = ["session_key", "clickstream_visit_page_num", "page_name_key"]
     s = (searches.filter(win.keys("session_search_date_key"))
-         .select("session_key", "clickstream_visit_page_num", "page_name_key",
-                 "session_search_date_key",
+         .select(*position, "session_search_date_key",
                  normalized_term("navigation_search_term").alias("search_term"))
          .distinct())
+    opened = (pageviews.filter(F.col("page_template") == PRODUCT_TEMPLATE)
+              .groupBy("session_key",
+                       (F.col("clickstream_visit_page_num") - 1).alias("clickstream_visit_page_num"))
+              .agg(F.collect_set("product").alias("_opened")))
+    orders = (lines.groupBy("session_key", F.col("product").alias("_product"))
+              .agg(F.max("order_datetime").alias("_ordered_at")))
+    last_order = lines.groupBy("session_key").agg(F.max("order_datetime").alias("_last_order"))
     # Only views that list products can lead to a click-through or an order;
     # a search whose view is dropped here still counts, with neither.
     views = (pageviews.filter(F.col("product_list").isNotNull())
-             .select("session_key", "clickstream_visit_page_num", "page_name_key",
-                     "product_list", "session_pageview_datetime").distinct())
-    listed = (s.join(views, ["session_key", "clickstream_visit_page_num", "page_name_key"], "left")
-              .select("session_key", "clickstream_visit_page_num", "page_name_key",
-                      "session_search_date_key", "search_term", "session_pageview_datetime",
-                      F.explode_outer(F.array_distinct(F.transform(
-                          F.split("product_list", ","), lambda e: entry_product(e))))
-                      .alias("_product")))
-    nxt = (pageviews.filter(F.col("page_template") == PRODUCT_TEMPLATE)
-           .select("session_key",
-                   (F.col("clickstream_visit_page_num") - 1).alias("clickstream_visit_page_num"),
-                   F.col("product").alias("_product")).distinct()
-           .withColumn("_clicked", F.lit(1)))
-    orders = (lines.groupBy("session_key", F.col("product").alias("_product"))
-              .agg(F.max("order_datetime").alias("_last_order")))
-    marked = (listed.join(nxt, ["session_key", "clickstream_visit_page_num", "_product"], "left")
-              .join(orders, ["session_key", "_product"], "left")
-              .withColumn("_ordered", (F.col("_last_order") >= F.col("session_pageview_datetime"))
+             .select(*position, "product_list", "session_pageview_datetime"))
+    products = F.array_distinct(F.transform(F.split("product_list", ","), lambda e: entry_product(e)))
+    followed = F.col("_last_order") >= F.col("session_pageview_datetime")
+    listed = (s.join(opened, ["session_key", "clickstream_visit_page_num"], "left")
+              .join(last_order, "session_key", "left")
+              .join(views, position, "left")
+              .withColumn("_listed", F.when(F.col("_opened").isNotNull() | followed, products))
+              .select(*s.columns, "session_pageview_datetime",
+                      F.arrays_overlap("_listed", "_opened").cast("int").alias("_clicked"),
+                      F.explode_outer(F.when(followed, F.col("_listed"))).alias("_product")))
+    marked = (listed.join(orders, ["session_key", "_product"], "left")
+              .withColumn("_ordered", (F.col("_ordered_at") >= F.col("session_pageview_datetime"))
                           .cast("int")))
-    per_search = (marked.groupBy("session_key", "clickstream_visit_page_num", "page_name_key",
-                                 "session_search_date_key", "search_term")
-                  .agg(F.coalesce(F.max("_clicked"), F.lit(0)).alias("clicked"),
-                       F.coalesce(F.max("_ordered"), F.lit(0)).alias("ordered")))
-    return (per_search.groupBy("session_search_date_key", "search_term")
-            .agg(F.count(F.lit(1)).alias("searches"),
-                 F.count_distinct("session_key").alias("sessions"),
-                 F.count_distinct(F.when(F.col("clicked") == 1, F.col("session_key")))
-                 .alias("click_sessions"),
-                 F.count_distinct(F.when(F.col("ordered") == 1, F.col("session_key")))
-                 .alias("order_sessions"))
+    per_search = marked.groupBy(*s.columns).agg(F.max("_clicked").alias("clicked"),
+                                                F.max("_ordered").alias("ordered"))
+    # One row per session and term makes counting rows the same as counting sessions.
+    per_session = (per_search.groupBy("session_search_date_key", "search_term", "session_key")
+                   .agg(F.count(F.lit(1)).alias("searches"), F.max("clicked").alias("clicked"),
+                        F.max("ordered").alias("ordered")))
+    return (per_session.groupBy("session_search_date_key", "search_term")
+            .agg(F.sum("searches").alias("searches"),
+                 F.count("session_key").alias("sessions"),
+                 F.count_if(F.col("clicked") == 1).alias("click_sessions"),
+                 F.count_if(F.col("ordered") == 1).alias("order_sessions"))
             .withColumn("click_rate", F.col("click_sessions") / F.col("sessions"))
             .withColumn("order_rate", F.col("order_sessions") / F.col("sessions")))
