@@ -9,7 +9,7 @@ import pytest
 from corpus_pipeline import one_of_each_group
 from trailhead.llm.bytebpe import SPLIT_PATTERN, decode_documents, encode_documents, rank_encoding
 from trailhead.llm.compression import fit_classifier
-from trailhead.llm.linededup import SHINGLE, drop_repeated_lines
+from trailhead.llm.linededup import SHINGLE, document_lines, drop_repeated_lines
 from trailhead.llm.ngramjoin import longest_prefix, similar_documents
 from trailhead.llm.packing import pack_documents, window_ends
 from trailhead.llm.preference import format_preferences
@@ -265,6 +265,13 @@ def test_empty_tables(spark):
     assert read_token_store(spark, path).count() == 0
 
 
+def test_lines_are_lower_cased_once(spark):
+    documents = spark.range(1).selectExpr("id AS doc_id", "concat('  A Line of ΟΔΟΣ \\nSHORT\\n', id) AS text")
+    lines = document_lines(documents, 5)
+    assert [(r.pos, r.line) for r in lines.collect()] == [(0, "a line of οδος"), (1, "short")]
+    assert lines._jdf.queryExecution().optimizedPlan().toString().count("lower(") == 1
+
+
 def test_lines_of_crowded_buckets_match_brute_force(spark):
     random = np.random.default_rng(9)
     # Made-up lines: variants of a few templates with more or fewer words changed, so that many pairs lie around the limit.

@@ -33,7 +33,8 @@ PART_BLOCKS = 512
 # Shorter lines, such as headings or list marks, recur without being copies.
 MIN_CHARS = 20
 # Twelve characters from the start of each word, and from every character of a word with over twelve left.
-SHINGLE = "(?s)(?=(.{1,12}))(?:[^ ]{1,12}+(?![^ ]) *|.)"
+# The possessive quantifiers (+) keep no places to go back to, which makes matching faster.
+SHINGLE = "(?s)(?=(.{1,12}+))(?:[^ ]{1,12}+(?![^ ]) *+|.)"
 
 
 def shingles(line: Column) -> Column:
@@ -50,9 +51,10 @@ def document_lines(documents: DataFrame, min_chars: int = MIN_CHARS) -> DataFram
 
     Case and spaces around a line make no difference.
     """
+    # Lower-casing the whole text first is done once; that of a line would be repeated by the filter.
     lines = documents.select(F.col("doc_id"), F.xxhash64("doc_id", "text").alias("doc"),
-                             F.posexplode(F.split("text", "\n")).alias("pos", "line"))
-    return (lines.withColumn("line", F.lower(F.trim("line"))).filter(F.length("line") >= min_chars)
+                             F.posexplode(F.split(F.lower("text"), "\n")).alias("pos", "line"))
+    return (lines.withColumn("line", F.trim("line")).filter(F.length("line") >= min_chars)
             .withColumn("line_key", F.xxhash64("line")))
 
 
